@@ -70,3 +70,29 @@ def all_not_null(cols: Iterable[str]) -> Column:
 def sorted_ids(c: Column) -> Column:
     """Distinct values of an id column gathered into an ascending array."""
     return F.array_sort(F.collect_set(c))
+
+
+def sql_in_years(column: str, years: Iterable[int], timestamp: bool = False) -> str:
+    """SQL text of ``year(column) IN years`` as half-open date ranges."""
+    kind = "TIMESTAMP_NTZ" if timestamp else "DATE"
+    suffix = " 00:00:00" if timestamp else ""
+    parts = [
+        f"({column} >= {kind} '{first:04d}-01-01{suffix}' AND {column} < {kind} '{end:04d}-01-01{suffix}')"
+        for first, end in year_ranges(years)
+    ]
+    return "(" + " OR ".join(parts) + ")"
+
+
+def sql_in_window(column: str, start: dt.datetime, end: dt.datetime) -> str:
+    """SQL text of a half-open timestamp window."""
+    fmt = "%Y-%m-%d %H:%M:%S"
+    return f"({column} >= TIMESTAMP_NTZ '{start.strftime(fmt)}' AND {column} < TIMESTAMP_NTZ '{end.strftime(fmt)}')"
+
+
+def sql_in(column: str, values: Iterable[int]) -> str:
+    return f"{column} IN ({', '.join(str(int(v)) for v in values)})"
+
+
+def sql_string(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..model import RULES, Rule
+from .columns import sql_string
 
 # Label printed before each key value, in the order values are printed.
 KEY_LABELS = (
@@ -32,35 +33,34 @@ CLINIC_LABEL = "clínica"
 FULL_STOP_RULES = (1, 2)
 
 
-def _text(c: str) -> Column:
+def _text(c: str) -> str:
     # Dates cast to yyyy-MM-dd and decimal(18,2) to plain digits with two
     # decimals; strings stay verbatim.
-    return F.col(c).cast("string")
+    return f"CAST({c} AS STRING)"
 
 
-def rule_message(rule: Rule, source: Column) -> Column:
-    """Message of one rule for the current row; ``source`` names the history."""
+def rule_message_sql(rule: Rule, source: str) -> str:
+    """SQL text of the message of one rule; ``source`` is SQL text naming
+    the history."""
     key = set(rule.key)
-    parts: list[Column] = [F.lit(f"{TITLE} {rule.number}: ")]
     shown = [(c, label) for c, label in KEY_LABELS if c in key]
+    parts = [sql_string(f"{TITLE} {rule.number}: ")]
     for i, (c, label) in enumerate(shown):
-        parts.append(F.lit(f"{label} "))
-        parts.append(_text(c))
-        last = i == len(shown) - 1
-        if not last:
-            parts.append(F.lit(", "))
+        parts += [sql_string(f"{label} "), _text(c)]
+        if i < len(shown) - 1:
+            parts.append(sql_string(", "))
         else:
-            parts.append(F.lit(". " if rule.number in FULL_STOP_RULES else ", "))
-    parts += [F.lit(f"{SOURCE_LABEL} "), source, F.lit(f", {CLINIC_LABEL} "), _text("ruc_proveedor")]
-    return F.concat(*parts)
+            parts.append(sql_string(". " if rule.number in FULL_STOP_RULES else ", "))
+    parts += [sql_string(f"{SOURCE_LABEL} "), source, sql_string(f", {CLINIC_LABEL} "), _text("ruc_proveedor")]
+    return "concat(" + ", ".join(parts) + ")"
 
 
-def hit_message(rule_number: Column, source: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """Message for rows that carry their rule number in a column."""
-    expr = None
-    for rule in rules:
-        branch = rule_message(rule, source)
-        expr = F.when(rule_number == rule.number, branch) if expr is None else expr.when(
-            rule_number == rule.number, branch
-        )
-    return expr
+def hit_message_sql(source: str, rule_column: str = "rule", rules: tuple[Rule, ...] = RULES) -> str:
+    branches = " ".join(f"WHEN {rule.number} THEN {rule_message_sql(rule, source)}" for rule in rules)
+    return f"CASE {rule_column} {branches} END"
+
+
+def hit_message(source: str, rule_column: str = "rule", rules: tuple[Rule, ...] = RULES) -> Column:
+    """Message for rows that carry their rule number in ``rule_column``;
+    ``source`` is SQL text naming the history of the row."""
+    return F.expr(hit_message_sql(source, rule_column, rules))

@@ -8,10 +8,10 @@ count rows, not invoices.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import in_window, in_years, ledger_patient, order_number
+from ..functions.columns import in_years, ledger_patient, order_number, sql_in, sql_in_window, sql_in_years
 from ..model import CLAIM_COLUMNS, ELIGIBLE_STATES, HEADER, SNAPSHOT_STATES, Rule, Settings
 from ..sources.tables import Tables
 
@@ -36,12 +36,17 @@ LINE_COLUMNS = (
 CANDIDATE_COLUMNS = CLAIM_COLUMNS + ("id_estado",)
 
 
-def core_claim_lines(t: Tables, with_authorisation: bool = True) -> DataFrame:
-    """Core invoices as claim lines (inner joins; a bag).
+def core_lines_with_orders(t: Tables) -> DataFrame:
+    """One row per header x settlement line x provider row, with ``orders``:
+    one struct per authorisation row of the line holding its resolved order
+    number (``nro_solben``), repeats kept, empty when the line has none.
 
-    The settlement line is joined to its authorisations first (on the line
-    id) and the result to header and provider rows (both on the invoice id),
-    so the two joins on the invoice id share one partitioning.
+    Exploding ``orders`` gives the claim lines with the authorisation join;
+    ignoring it gives the lines without.  Both views come from one scan and
+    one join pipeline.  Authorisations are folded per line (a line has a
+    handful), joined on the line id, and the result joined to header and
+    provider rows, both on the invoice id, so those two joins share one
+    partitioning.
     """
     lines = t.liqtempo.select(
         F.col("id").cast("bigint").alias("line_id"),
@@ -53,12 +58,14 @@ def core_claim_lines(t: Tables, with_authorisation: bool = True) -> DataFrame:
         F.col("id_estado").cast("int").alias("line_estado"),
         F.col("created_at").cast("timestamp_ntz").alias("line_created_at"),
     )
-    if with_authorisation:
-        auth = t.liqtempo_solben.select(
-            F.col("liqtempo_id").cast("bigint").alias("line_id"),
-            order_number(F.col("code_solben"), F.col("nro_autoriza")).cast("string").alias("nro_solben"),
-        )
-        lines = lines.join(auth, "line_id", "inner")
+    auth = t.liqtempo_solben.groupBy(F.col("liqtempo_id").cast("bigint").alias("line_id")).agg(
+        F.collect_list(
+            F.struct(order_number(F.col("code_solben"), F.col("nro_autoriza")).cast("string").alias("nro_solben"))
+        ).alias("orders")
+    )
+    lines = lines.join(auth, "line_id", "left").withColumn(
+        "orders", F.coalesce("orders", F.array().cast("array<struct<nro_solben:string>>"))
+    )
     header = t.factura.select(
         F.col("id").cast("bigint").alias("factura_id"),
         F.col("id_estado").cast("int"),
@@ -72,12 +79,28 @@ def core_claim_lines(t: Tables, with_authorisation: bool = True) -> DataFrame:
         F.col("nro_factura_std").cast("string").alias("nro_factu"),
     )
     joined = header.join(lines, "factura_id", "inner").join(provider, "factura_id", "inner")
-    cols = [c for c in LINE_COLUMNS if with_authorisation or c != "nro_solben"]
-    return joined.select(*cols)
+    return joined.select(*[c for c in LINE_COLUMNS if c != "nro_solben"], "orders")
+
+
+def with_authorisation(lines: DataFrame) -> DataFrame:
+    """Claim lines with the authorisation join: one row per order entry."""
+    cols = [c for c in lines.columns if c != "orders"]
+    exploded = lines.select(*cols, F.explode("orders").alias("_o")).withColumn("nro_solben", F.col("_o.nro_solben"))
+    return exploded.select(*[c for c in LINE_COLUMNS if c in cols or c == "nro_solben"])
+
+
+def core_claim_lines(t: Tables, with_authorisation_join: bool = True) -> DataFrame:
+    """Core invoices as claim lines (inner joins; a bag).  Without the
+    authorisation join a line appears once per provider row, with or without
+    authorisations."""
+    lines = core_lines_with_orders(t)
+    if with_authorisation_join:
+        return with_authorisation(lines)
+    return lines.drop("orders")
 
 
 def lines_for_rule(t: Tables, rule: Rule) -> DataFrame:
-    return core_claim_lines(t, with_authorisation=rule.uses_authorisation)
+    return core_claim_lines(t, rule.uses_authorisation)
 
 
 def request_ids(requests: DataFrame, operation: str) -> DataFrame:
@@ -117,9 +140,10 @@ def candidates(lines: DataFrame, ids: DataFrame, validation: DataFrame) -> DataF
     """Lines of the given invoices that have at least one validation row.
 
     Semi-joins keep the bag intact: two validation rows or a repeated id do
-    not multiply lines.  No state or date filter applies here.
+    not multiply lines.  No state or date filter applies here.  An ``orders``
+    column is kept when present.
     """
-    cols = [c for c in CANDIDATE_COLUMNS if c in lines.columns]
+    cols = [c for c in CANDIDATE_COLUMNS + ("orders",) if c in lines.columns]
     return (
         lines.join(ids.select("factura_id"), "factura_id", "left_semi")
         .join(validation.select("factura_id"), "factura_id", "left_semi")
@@ -127,12 +151,20 @@ def candidates(lines: DataFrame, ids: DataFrame, validation: DataFrame) -> DataF
     )
 
 
-def live_filter(rule: Rule, settings: Settings):
-    """Condition for a claim line to be live history of ``rule``."""
+def live_condition(rule: Rule, settings: Settings) -> str:
+    """SQL condition for a claim line to be live history of ``rule``: an
+    eligible state and a creation time in the live window, read from the
+    header or from the line as the rule says."""
     start, end = settings.live_window()
     if rule.live_filter == HEADER:
-        return F.col("id_estado").isin(*ELIGIBLE_STATES) & in_window(F.col("created_at"), start, end)
-    return F.col("line_estado").isin(*ELIGIBLE_STATES) & in_window(F.col("line_created_at"), start, end)
+        state, created = "id_estado", "created_at"
+    else:
+        state, created = "line_estado", "line_created_at"
+    return f"({sql_in(state, ELIGIBLE_STATES)} AND {sql_in_window(created, start, end)})"
+
+
+def live_filter(rule: Rule, settings: Settings) -> Column:
+    return F.expr(live_condition(rule, settings))
 
 
 def live_history(lines: DataFrame, rule: Rule, settings: Settings) -> DataFrame:
@@ -140,8 +172,14 @@ def live_history(lines: DataFrame, rule: Rule, settings: Settings) -> DataFrame:
     return lines.where(live_filter(rule, settings)).select(*cols)
 
 
-def core_snapshot_filter(years) :
-    return F.col("id_estado").isin(*SNAPSHOT_STATES) & in_years(F.col("fecha_envio_iafa"), years)
+def core_snapshot_condition(years) -> str:
+    """SQL condition for a core line to be archived: sent to the payer or the
+    regulator in a listed year."""
+    return f"({sql_in('id_estado', SNAPSHOT_STATES)} AND {sql_in_years('fecha_envio_iafa', years)})"
+
+
+def core_snapshot_filter(years) -> Column:
+    return F.expr(core_snapshot_condition(years))
 
 
 def core_extract(lines: DataFrame, years) -> DataFrame:

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import all_not_null, sorted_ids
+from ..functions.columns import sorted_ids, sql_in
 from ..functions.messages import hit_message
 from ..model import BASE_KEY, CORE, ELIGIBLE_STATES, EXTRA_KEY_COLUMNS, LEDGER, PASSES, RULES, Pass, Rule
 
@@ -35,33 +35,52 @@ _UNUSED = {"nro_factu": "", "nro_solben": "", "monto": "0", "tipo_impuesto": ""}
 
 @dataclass(frozen=True)
 class Tag:
-    """A row belongs to step (pass_no, rule_no) when ``condition`` holds."""
+    """A row belongs to step (pass_no, rule_no) when the SQL predicate
+    ``condition`` holds.
+
+    With ``per_order`` the row is copied once per entry of its ``orders``
+    array (its authorisation rows), taking that entry's order number; without
+    it the row is copied once, as it is.
+    """
 
     pass_no: int
     rule_no: int
-    condition: Column
+    condition: str = "true"
+    per_order: bool = False
+
+
+_STEP_TYPE = "array<struct<p:int,r:int,o:string>>"
 
 
 def tag_steps(frame: DataFrame, tags: Sequence[Tag]) -> DataFrame:
-    """One copy of each row per step whose condition holds, with ``pass`` and
-    ``rule`` columns.  Rows in no step are dropped before the copy."""
+    """One copy of each row per step whose condition holds, with ``pass``,
+    ``rule`` and ``nro_solben`` columns.  Rows in no step are dropped before
+    they are copied.  The copies are one generated array expression, so
+    tagging costs a single pass over the rows."""
     if not tags:
         raise ValueError("no step to tag")
-    any_step = None
+    own_order = "nro_solben" if "nro_solben" in frame.columns else "CAST(NULL AS STRING)"
+    conditions, arrays = [], []
     for t in tags:
-        c = F.coalesce(t.condition, F.lit(False))
-        any_step = c if any_step is None else (any_step | c)
-    steps = F.array(
-        *[
-            F.when(F.coalesce(t.condition, F.lit(False)), F.struct(F.lit(t.pass_no).alias("p"), F.lit(t.rule_no).alias("r")))
-            for t in tags
-        ]
-    )
-    cols = [c for c in frame.columns if c not in STEP]
+        cond = f"coalesce({t.condition}, false)"
+        conditions.append(cond)
+        step = f"'p', {int(t.pass_no)}, 'r', {int(t.rule_no)}"
+        if t.per_order:
+            copies = f"transform(orders, o -> named_struct({step}, 'o', o.nro_solben))"
+        else:
+            copies = f"array(named_struct({step}, 'o', {own_order}))"
+        arrays.append(f"IF({cond}, {copies}, CAST(array() AS {_STEP_TYPE}))")
+    steps = arrays[0] if len(arrays) == 1 else "concat(" + ", ".join(arrays) + ")"
+    cols = [c for c in frame.columns if c not in STEP + ("orders", "nro_solben")]
     return (
-        frame.where(any_step)
-        .select(*cols, F.explode(F.filter(steps, lambda s: s.isNotNull())).alias("_step"))
-        .select(*cols, F.col("_step.p").alias("pass"), F.col("_step.r").alias("rule"))
+        frame.where(F.expr(" OR ".join(conditions)))
+        .select(*cols, F.explode(F.expr(steps)).alias("_step"))
+        .select(
+            *cols,
+            F.col("_step.p").alias("pass"),
+            F.col("_step.r").alias("rule"),
+            F.col("_step.o").alias("nro_solben"),
+        )
     )
 
 
@@ -72,16 +91,16 @@ def with_rule_key(frame: DataFrame, rules: Iterable[Rule] = RULES, drop_incomple
     dropped: a null never equals anything, so such rows can never match.
     """
     rules = tuple(rules)
-    out = frame
+    slots = []
     for c in EXTRA_KEY_COLUMNS:
         users = [r.number for r in rules if c in r.extra]
-        value = F.col(c) if c in frame.columns else F.lit(None)
-        slot = F.when(F.col("rule").isin(*users), value.cast(_TYPES[c])).otherwise(
-            F.lit(_UNUSED[c]).cast(_TYPES[c])
-        ) if users else F.lit(_UNUSED[c]).cast(_TYPES[c])
-        out = out.withColumn(f"k_{c}", slot)
+        unused = f"CAST('{_UNUSED[c]}' AS {_TYPES[c]})"
+        value = f"CAST({c} AS {_TYPES[c]})" if c in frame.columns else f"CAST(NULL AS {_TYPES[c]})"
+        slot = f"CASE WHEN {sql_in('rule', users)} THEN {value} ELSE {unused} END" if users else unused
+        slots.append(F.expr(slot).alias(f"k_{c}"))
+    out = frame.select("*", *slots)
     if drop_incomplete:
-        out = out.where(all_not_null(BASE_KEY + KEY_SLOTS))
+        out = out.where(F.expr(" AND ".join(f"{c} IS NOT NULL" for c in BASE_KEY + KEY_SLOTS)))
     return out
 
 
@@ -109,27 +128,15 @@ def history_index(history: DataFrame) -> HistoryIndex:
     return HistoryIndex(invoices, counts)
 
 
-def candidate_steps(
-    lines: DataFrame,
-    lines_no_auth: DataFrame | None,
-    passes: Sequence[Pass] = PASSES,
-    rules: Sequence[Rule] = RULES,
-) -> DataFrame:
+def candidate_steps(lines: DataFrame, passes: Sequence[Pass] = PASSES, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Eligible candidate lines tagged with every step they are tested in.
 
-    Rules that need the order number use ``lines``; the others use
-    ``lines_no_auth``.  Candidates are the same in every pass.
+    ``lines`` carry their authorisations in ``orders``: rules that need the
+    order number take one copy per authorisation, the others one copy per
+    line.  Candidates are the same in every pass.
     """
-    eligible = F.col("id_estado").isin(*ELIGIBLE_STATES)
-    parts = []
-    for with_auth, frame in ((True, lines), (False, lines_no_auth)):
-        tags = [Tag(p.number, r.number, F.lit(True)) for p in passes for r in rules if r.uses_authorisation == with_auth]
-        if not tags:
-            continue
-        if frame is None:
-            raise ValueError("candidate lines without authorisation are needed")
-        parts.append(tag_steps(frame.where(eligible), tags))
-    return _union(parts)
+    tags = [Tag(p.number, r.number, "true", r.uses_authorisation) for p in passes for r in rules]
+    return tag_steps(lines.where(F.col("id_estado").isin(*ELIGIBLE_STATES)), tags)
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -143,13 +150,14 @@ def union_parts(parts: Sequence[DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def source_of_pass_sql(passes: Sequence[Pass] = PASSES, column: str = "pass") -> str:
+    """SQL text naming the source system of the pass in ``column``."""
+    branches = " ".join(f"WHEN {p.number} THEN '{p.source}'" for p in passes)
+    return f"CASE {column} {branches} END"
+
+
 def source_of_pass(passes: Sequence[Pass] = PASSES, column: str = "pass") -> Column:
-    """Name of the source system of the pass in ``column``."""
-    expr = None
-    for p in passes:
-        cond = F.col(column) == p.number
-        expr = F.when(cond, F.lit(p.source)) if expr is None else expr.when(cond, F.lit(p.source))
-    return expr
+    return F.expr(source_of_pass_sql(passes, column))
 
 
 @dataclass(frozen=True)
@@ -189,7 +197,7 @@ def step_hits(matches: Matches, passes: Sequence[Pass] = PASSES, with_message: b
     rows = matches.rows
     aggs = [F.max("n").alias("n")]
     if with_message:
-        rows = rows.withColumn("message", hit_message(F.col("rule"), source_of_pass(passes)))
+        rows = rows.withColumn("message", hit_message(source_of_pass_sql(passes)))
         aggs.insert(0, F.max("message").alias("message"))
     hits = rows.groupBy("factura_id", "pass", "rule").agg(*aggs)
     counterparts = matches.pairs.groupBy("factura_id", "pass", "rule").agg(sorted_ids("other").alias("counterparts"))

@@ -30,7 +30,7 @@ from ..model import (
     Settings,
 )
 from ..operators import audits, claims, components, detect, reports, state
-from ..session import run_folder
+from ..session import materialize, run_folder
 from ..sources import csv_reports
 from ..sources.snapshots import SnapshotStore
 from ..streaming import reports as report_stream
@@ -122,11 +122,8 @@ def ledger_extract(spark: SparkSession, tables_dir: str, settings: Settings = DE
 
 def live_rule_hits(spark: SparkSession, tables_dir: str, rule: Rule, settings: Settings = DEFAULT) -> DataFrame:
     """Requested invoices hit by one rule on live history: n and counterparts."""
-    s = replace(settings, passes=(LIVE_PASS,), rules=(rule,))
     t = tables(spark, tables_dir)
-    lines, no_auth = validation.candidate_lines(t, claims.requested_ids(t))
-    _, m = validation.detect_for_lines(spark, t, lines, no_auth, s)
-    return detect.step_hits(m, s.passes, with_message=False).select("factura_id", "n", "counterparts")
+    return validation.rule_hits(spark, t, claims.requested_ids(t), rule, replace(settings, passes=(LIVE_PASS,)))
 
 
 def dup_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,11 +181,11 @@ def all_step_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hit_messages(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Explanation text of every hitting candidate line, each once."""
     t = tables(spark, tables_dir)
-    lines, no_auth = validation.candidate_lines(t, claims.requested_ids(t))
-    _, m = validation.detect_for_lines(spark, t, lines, no_auth, settings)
+    lines = materialize(validation.candidate_lines(t, claims.requested_ids(t)), "candidates")
+    _, m = validation.detect_for_lines(spark, t, lines, settings)
     return (
         m.rows.select(
-            "factura_id", "pass", "rule", hit_message(F.col("rule"), detect.source_of_pass()).alias("message")
+            "factura_id", "pass", "rule", hit_message(detect.source_of_pass_sql()).alias("message")
         ).distinct()
     )
 

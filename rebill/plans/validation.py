@@ -19,6 +19,7 @@ from ..model import BASE_KEY, CORE, CORE_SNAPSHOT, ELIGIBLE_STATES, LEDGER, LEDG
 from ..operators import claims, detect
 from ..operators import state as st
 from ..operators.detect import HistoryIndex, Matches, Tag
+from ..session import materialize
 from ..sources.tables import Tables
 
 # Largest number of distinct candidate base keys that is broadcast to filter
@@ -26,61 +27,74 @@ from ..sources.tables import Tables
 DEFAULT_BROADCAST_KEYS = 2_000_000
 
 
-def history_steps(t: Tables, settings: Settings, snapshots: DataFrame | None = None) -> DataFrame:
+def history_steps(
+    t: Tables, settings: Settings, snapshots: DataFrame | None = None, keys: DataFrame | None = None
+) -> DataFrame:
     """All history rows tagged with the (pass, rule) steps they serve.
 
     Live history and the core snapshot come from one scan of the core claim
-    lines; rule 4's live history uses lines without the authorisation join.
-    When ``snapshots`` (the stored snapshot table) is given, passes 2 and 3 read
-    it, pruned by source, instead of extracting from the base tables.
+    lines, whose authorisations ride along in an array: rules that need the
+    order number take one copy per authorisation, rule 4's live history one
+    copy per line.  When ``snapshots`` (the stored snapshot table) is given,
+    passes 2 and 3 read it, pruned by source, instead of the base tables.
+    ``keys`` (a broadcastable set of base keys) filters every source before
+    its rows are copied per step.
     """
-    auth_tags: list[Tag] = []
-    no_auth_tags: list[Tag] = []
+
+    def keep(frame: DataFrame) -> DataFrame:
+        return frame if keys is None else frame.join(F.broadcast(keys), list(BASE_KEY), "left_semi")
+
+    core = t
+    if keys is not None:
+        # Lines carry three of the four base-key columns: filter them before
+        # they are joined to headers, providers and authorisations.
+        line_keys = keys.select(
+            "codigo_iafa", "codigo_afiliado", F.col("fch_atencion").alias("fecha")
+        ).distinct()
+        core = t.replace(
+            liqtempo=t.liqtempo.join(F.broadcast(line_keys), ["codigo_iafa", "codigo_afiliado", "fecha"], "left_semi")
+        )
+
+    core_tags: list[Tag] = []
     parts: list[DataFrame] = []
-    all_rules = [Tag(0, r.number, F.lit(True)) for r in settings.rules]
     for p in settings.passes:
         if p.history == LIVE:
-            for r in settings.rules:
-                tag = Tag(p.number, r.number, claims.live_filter(r, settings))
-                (auth_tags if r.uses_authorisation else no_auth_tags).append(tag)
-        elif p.history == CORE_SNAPSHOT:
-            if snapshots is None:
-                cond = claims.core_snapshot_filter(settings.years)
-                auth_tags += [Tag(p.number, r.number, cond) for r in settings.rules]
+            core_tags += [
+                Tag(p.number, r.number, claims.live_condition(r, settings), r.uses_authorisation) for r in settings.rules
+            ]
+        elif p.history == CORE_SNAPSHOT and snapshots is None:
+            cond = claims.core_snapshot_condition(settings.years)
+            core_tags += [Tag(p.number, r.number, cond, True) for r in settings.rules]
+        elif p.history in (CORE_SNAPSHOT, LEDGER_SNAPSHOT):
+            if snapshots is not None:
+                frame = snapshots.where(F.col("source") == p.source)
             else:
-                stored = snapshots.where(F.col("source") == CORE)
-                parts.append(detect.tag_steps(stored, [Tag(p.number, t_.rule_no, t_.condition) for t_ in all_rules]))
-        elif p.history == LEDGER_SNAPSHOT:
-            if snapshots is None:
                 frame = claims.ledger_extract(t.liquidacion, settings.years)
-            else:
-                frame = snapshots.where(F.col("source") == LEDGER)
-            parts.append(detect.tag_steps(frame, [Tag(p.number, t_.rule_no, t_.condition) for t_ in all_rules]))
+            parts.append(detect.tag_steps(keep(frame), [Tag(p.number, r.number) for r in settings.rules]))
         else:
             raise ValueError(f"unknown history {p.history!r}")
-    if auth_tags:
-        parts.append(detect.tag_steps(claims.core_claim_lines(t, True), auth_tags))
-    if no_auth_tags:
-        parts.append(detect.tag_steps(claims.core_claim_lines(t, False), no_auth_tags))
+    if core_tags:
+        parts.append(detect.tag_steps(keep(claims.core_lines_with_orders(core)), core_tags))
     cols = ["pass", "rule", "factura_id", *BASE_KEY, "nro_factu", "nro_solben", "monto", "tipo_impuesto"]
-    return detect.union_parts([p.select(*[c for c in cols if c in p.columns]) for p in parts])
+    return detect.union_parts([p.select(*cols) for p in parts])
 
 
-def restrict_to_keys(
-    spark: SparkSession, history: DataFrame, candidates: DataFrame, max_keys: int = DEFAULT_BROADCAST_KEYS
-) -> DataFrame:
-    """Keep history rows whose base key occurs among candidates.
+def candidate_keys(
+    candidates: DataFrame, max_keys: int = DEFAULT_BROADCAST_KEYS
+) -> DataFrame | None:
+    """Distinct base keys of the candidates, if there are at most
+    ``max_keys`` of them.
 
-    The distinct candidate keys are counted first; only a set of proven small
-    size is broadcast, so the filter runs map-side before history is shuffled.
-    A larger set is not broadcast and history is aggregated whole instead,
-    which gives the same result.
+    The keys are counted; only a set of proven small size is returned for
+    broadcasting, so history can be filtered map-side before it is copied per
+    step and shuffled.  For a larger set None is returned and history is
+    aggregated whole, which gives the same result.  ``candidates`` should be
+    materialised (checkpointed), as the count reads them once more.
     """
     keys = candidates.where(all_not_null(BASE_KEY)).select(*BASE_KEY).distinct()
-    n = keys.count()
-    if n > max_keys:
-        return history
-    return history.join(F.broadcast(keys), list(BASE_KEY), "left_semi")
+    if keys.count() > max_keys:
+        return None
+    return keys
 
 
 @dataclass(frozen=True)
@@ -95,29 +109,24 @@ class Detection:
         return Detection(self.hits.persist(), self.pairs.persist(), self.winners)
 
 
-def candidate_lines(t: Tables, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Candidate lines with and without the authorisation join."""
-    with_auth = claims.candidates(claims.core_claim_lines(t, True), ids, t.factura_validaciones)
-    no_auth = claims.candidates(claims.core_claim_lines(t, False), ids, t.factura_validaciones)
-    return with_auth, no_auth
+def candidate_lines(t: Tables, ids: DataFrame) -> DataFrame:
+    """Candidate lines of the given invoices, authorisations in ``orders``.
+    The core tables are restricted to the invoices first."""
+    return claims.candidates(claims.core_lines_with_orders(t.for_invoices(ids)), ids, t.factura_validaciones)
 
 
 def detect_for_lines(
     spark: SparkSession,
     t: Tables,
     lines: DataFrame,
-    lines_no_auth: DataFrame | None,
     settings: Settings,
     snapshots: DataFrame | None = None,
     restrict: bool = True,
 ) -> tuple[DataFrame, Matches]:
-    """Match tagged candidate lines against tagged history."""
-    cands = detect.with_rule_key(
-        detect.candidate_steps(lines, lines_no_auth, settings.passes, settings.rules), settings.rules
-    )
-    history = history_steps(t, settings, snapshots)
-    if restrict:
-        history = restrict_to_keys(spark, history, cands)
+    """Match candidate lines (authorisations in ``orders``) against history."""
+    cands = detect.with_rule_key(detect.candidate_steps(lines, settings.passes, settings.rules), settings.rules)
+    keys = candidate_keys(lines) if restrict else None
+    history = history_steps(t, settings, snapshots, keys)
     index: HistoryIndex = detect.history_index(detect.with_rule_key(history, settings.rules))
     return cands, detect.match(cands, index)
 
@@ -130,27 +139,29 @@ def detect_invoices(
     snapshots: DataFrame | None = None,
 ) -> Detection:
     """All hits, counterpart pairs and winning hits of the given invoices."""
-    lines, no_auth = candidate_lines(t, ids)
-    _, m = detect_for_lines(spark, t, lines, no_auth, settings, snapshots)
+    # Candidate lines are read three times (key count, key filter, matching):
+    # checkpoint them once, which also cuts the lineage of the request.
+    lines = materialize(candidate_lines(t, ids), "candidates")
+    _, m = detect_for_lines(spark, t, lines, settings, snapshots)
     hits = detect.step_hits(m, settings.passes)
     winners = detect.winning_hits(hits, m.pairs)
     return Detection(hits, m.pairs, winners)
 
 
-def eligible_core_lines(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """Every core line whose header state is eligible, requested or not."""
-    eligible = F.col("id_estado").isin(*ELIGIBLE_STATES)
-    cols = list(claims.CANDIDATE_COLUMNS)
-    lines = claims.core_claim_lines(t, True).where(eligible).select(*cols)
-    no_auth = claims.core_claim_lines(t, False).where(eligible).select(*[c for c in cols if c != "nro_solben"])
-    return lines, no_auth
+def rule_hits(spark: SparkSession, t: Tables, ids: DataFrame, rule, settings: Settings) -> DataFrame:
+    """Invoices of ``ids`` hit by one rule on live history: the largest
+    matching group size ``n`` and the sorted counterparts."""
+    live = replace(settings, passes=tuple(p for p in settings.passes if p.history == LIVE), rules=(rule,))
+    lines = materialize(candidate_lines(t, ids), "candidates")
+    _, m = detect_for_lines(spark, t, lines, live)
+    return detect.step_hits(m, live.passes, with_message=False).select("factura_id", "n", "counterparts")
 
 
 def audit_hits(spark: SparkSession, t: Tables, settings: Settings) -> DataFrame:
-    """Every eligible core invoice tested with each rule against the selected
-    passes; one row per (factura_id, pass, rule) with n and counterparts."""
-    lines, no_auth = eligible_core_lines(t)
-    _, m = detect_for_lines(spark, t, lines, no_auth, settings, restrict=False)
+    """Every core line whose header state is eligible, requested or not,
+    tested with each rule against the selected passes; one row per
+    (factura_id, pass, rule) with n and counterparts."""
+    _, m = detect_for_lines(spark, t, claims.core_lines_with_orders(t), settings, restrict=False)
     return detect.step_hits(m, settings.passes, with_message=False)
 
 

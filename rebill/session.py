@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans rely on: adaptive execution re-plans joins from runtime
 # sizes, coalesces small shuffle partitions and splits skewed join partitions
@@ -49,3 +49,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/rebill/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new run folder and read it back.
+
+    Used where a small intermediate is read several times: the written table
+    cuts lineage (a lost executor recomputes nothing before it), and, unlike
+    an RDD checkpoint, its size statistics let the optimiser broadcast it.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -69,6 +69,17 @@ class Tables:
     def read(cls, spark: SparkSession, root: str) -> "Tables":
         return cls(**{name: read_table(spark, root, name) for name in TABLE_NAMES})
 
+    def for_invoices(self, ids: DataFrame) -> "Tables":
+        """The core tables restricted to the invoices in ``ids`` (a
+        ``factura_id`` column), so claim lines of a request are built from
+        its own rows instead of joining every line first."""
+        ids = ids.select("factura_id").distinct()
+        return self.replace(
+            factura=self.factura.join(ids.withColumnRenamed("factura_id", "id"), "id", "left_semi"),
+            liqtempo=self.liqtempo.join(ids, "factura_id", "left_semi"),
+            factura_proveedor=self.factura_proveedor.join(ids, "factura_id", "left_semi"),
+        )
+
     def replace(self, **frames: DataFrame) -> "Tables":
         values = {name: getattr(self, name) for name in TABLE_NAMES}
         values.update(frames)
