@@ -26,7 +26,8 @@ from ..model import BASE_KEY, CORE, ELIGIBLE_STATES, EXTRA_KEY_COLUMNS, LEDGER,
 
 STEP = ("pass", "rule")
 KEY_SLOTS = tuple(f"k_{c}" for c in EXTRA_KEY_COLUMNS)
-MATCH_KEY = STEP + BASE_KEY + KEY_SLOTS
+RULE_KEY = ("rule",) + BASE_KEY + KEY_SLOTS
+MATCH_KEY = ("pass",) + RULE_KEY
 
 _TYPES = {"nro_factu": "string", "nro_solben": "string", "monto": "decimal(18,2)", "tipo_impuesto": "string"}
 # Value held by a key slot that the row's rule does not use.
@@ -128,15 +129,16 @@ def history_index(history: DataFrame) -> HistoryIndex:
     return HistoryIndex(invoices, counts)
 
 
-def candidate_steps(lines: DataFrame, passes: Sequence[Pass] = PASSES, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Eligible candidate lines tagged with every step they are tested in.
+def candidate_steps(lines: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Eligible candidate lines tagged with every rule they are tested with.
 
     ``lines`` carry their authorisations in ``orders``: rules that need the
     order number take one copy per authorisation, the others one copy per
-    line.  Candidates are the same in every pass.
+    line.  Candidates are the same in every pass, so they carry no pass: the
+    join with the history counts supplies it.
     """
-    tags = [Tag(p.number, r.number, "true", r.uses_authorisation) for p in passes for r in rules]
-    return tag_steps(lines.where(F.col("id_estado").isin(*ELIGIBLE_STATES)), tags)
+    tags = [Tag(0, r.number, "true", r.uses_authorisation) for r in rules]
+    return tag_steps(lines.where(F.col("id_estado").isin(*ELIGIBLE_STATES)), tags).drop("pass")
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -175,9 +177,10 @@ class Matches:
 
 def match(candidates: DataFrame, index: HistoryIndex) -> Matches:
     """Candidate rows hit where their step key holds more than one history row
-    with an invoice id.  ``candidates`` must be tagged and keyed."""
-    cand = candidates.select(*MATCH_KEY, *[c for c in candidates.columns if c not in MATCH_KEY])
-    rows = cand.join(index.counts.where(F.col("n") > 1), list(MATCH_KEY), "inner")
+    with an invoice id.  ``candidates`` must be tagged with their rule and
+    keyed; a candidate row meets the counts of every pass at once."""
+    cand = candidates.select(*RULE_KEY, *[c for c in candidates.columns if c not in MATCH_KEY])
+    rows = cand.join(index.counts.where(F.col("n") > 1), list(RULE_KEY), "inner")
     hit_keys = rows.select(*MATCH_KEY, F.col("factura_id").alias("cand")).distinct()
     others = index.invoices.where(F.col("factura_id").isNotNull()).select(
         *MATCH_KEY, F.col("factura_id").alias("other")

@@ -124,7 +124,7 @@ def detect_for_lines(
     restrict: bool = True,
 ) -> tuple[DataFrame, Matches]:
     """Match candidate lines (authorisations in ``orders``) against history."""
-    cands = detect.with_rule_key(detect.candidate_steps(lines, settings.passes, settings.rules), settings.rules)
+    cands = detect.with_rule_key(detect.candidate_steps(lines, settings.rules), settings.rules)
     keys = candidate_keys(lines) if restrict else None
     history = history_steps(t, settings, snapshots, keys)
     index: HistoryIndex = detect.history_index(detect.with_rule_key(history, settings.rules))
