@@ -29,7 +29,7 @@ from ..model import (
     Rule,
     Settings,
 )
-from ..operators import audits, claims, components, detect, reports, state
+from ..operators import audits, claims, components, detect, reports, risk, state
 from ..session import materialize, run_folder
 from ..sources import csv_reports
 from ..sources.snapshots import SnapshotStore
@@ -572,6 +572,26 @@ def stale_in_process_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.stale_in_process(tables(spark, tables_dir))
 
 
+def duplicate_risk_labels(spark: SparkSession, t: Tables, settings: Settings = DEFAULT) -> DataFrame:
+    """Invoices that already carry a verdict, labelled 1 if validating them on
+    the current data finds a duplicate, else 0."""
+    validated = risk.verdict_labels(t.factura_validaciones).select("factura_id")
+    hits = validation.detect_invoices(spark, t, validated, settings).winners.select(
+        "factura_id", F.lit(1.0).alias("_hit")
+    )
+    return validated.join(hits, "factura_id", "left").select(
+        "factura_id", F.coalesce("_hit", F.lit(0.0)).alias("label")
+    )
+
+
+def duplicate_risk_model(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Score pending invoices by their likelihood of being found duplicate,
+    with a model learnt from invoices that already carry a verdict."""
+    t = tables(spark, tables_dir)
+    labels = materialize(duplicate_risk_labels(spark, t, settings), "risk-labels")
+    return risk.risk_scores(risk.invoice_features(t), labels, risk.pending_invoices(t.factura_validaciones))
+
+
 # --- reports ------------------------------------------------------------------------
 
 
