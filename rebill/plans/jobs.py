@@ -311,17 +311,20 @@ def mark_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.state_view(state.transition(t.factura_validaciones, _now(), requested=ids, winners=w))
 
 
-def _found_and_new_links(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def link_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link pairs one validation finds and how many are not stored yet."""
     t = tables(spark, tables_dir)
     pairs = validation.detect_invoices(spark, t, claims.requested_ids(t), DEFAULT).pairs
     found = state.found_links(pairs, t.factura_validaciones)
-    return found, state.new_links(found, t.factura_validacion_duplicados)
-
-
-def link_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Link pairs one validation finds and how many are not stored yet."""
-    found, new = _found_and_new_links(spark, tables_dir)
-    return found.agg(F.count(F.lit(1)).alias("found")).crossJoin(new.agg(F.count(F.lit(1)).alias("new")))
+    stored = (
+        t.factura_validacion_duplicados.select("factura_id", "factura_validacion_id")
+        .distinct()
+        .withColumn("_stored", F.lit(True))
+    )
+    return (
+        found.join(stored, ["factura_id", "factura_validacion_id"], "left")
+        .agg(F.count(F.lit(1)).alias("found"), F.count(F.when(F.col("_stored").isNull(), F.lit(1))).alias("new"))
+    )
 
 
 def reset_state(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ registered as views under their own names, with the parameters of the
 bundled data (books closed 2026-03-31, snapshot years 2019 to 2025).  The
 shared views of ``sql/claim_views.sql`` are prepended as a ``WITH`` clause.
 
-Two directives on a file's first lines adapt the shared views:
-``-- requested: <select>`` replaces the requested-id set, and
-``-- passes: 1, 2`` restricts the passes candidates are tested in.
+Directives on a file's first lines adapt the shared views:
+``-- requested: <select>`` replaces the requested-id set,
+``-- passes: 1, 2`` restricts the passes candidates are tested in, and
+``-- recursive: yes`` opens the clause with ``WITH RECURSIVE``.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ def reference_sql(name: str) -> str:
     body = _read(name)
     views = _read("claim_views")
     lines = body.splitlines()
+    opening = "WITH "
     while lines and lines[0].startswith("-- "):
         directive = lines.pop(0)[3:]
         key, _, value = directive.partition(":")
@@ -42,6 +44,7 @@ def reference_sql(name: str) -> str:
         elif key == "passes":
             values = ", ".join(f"({int(v)})" for v in value.split(","))
             views = views.replace(_DEFAULT_PASSES, f"(VALUES {values}) p(pass)")
+        elif key == "recursive":
+            opening = "WITH RECURSIVE "
     rest = "\n".join(lines).strip()
-    joiner = "\n" if rest.startswith(",") else "\n"
-    return "WITH " + views.strip() + joiner + rest + "\n"
+    return opening + views.strip() + "\n" + rest + "\n"
