@@ -575,6 +575,17 @@ def stale_in_process_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.stale_in_process(tables(spark, tables_dir))
 
 
+def late_billing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices created 200 days or more after their first service, per
+    provider and payer, to audit late re-billing."""
+    return audits.late_billing(tables(spark, tables_dir))
+
+
+def tax_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tax types written in more than one form for one code, per source."""
+    return audits.tax_code_variants(tables(spark, tables_dir))
+
+
 def duplicate_risk_labels(spark: SparkSession, t: Tables, settings: Settings = DEFAULT) -> DataFrame:
     """Invoices that already carry a verdict, labelled 1 if validating them on
     the current data finds a duplicate, else 0."""
