@@ -117,10 +117,14 @@ class HistoryIndex:
     counts: DataFrame
 
 
-def history_index(history: DataFrame) -> HistoryIndex:
+def history_index(history: DataFrame, keep=None) -> HistoryIndex:
     """Aggregate keyed history.  Partial (map-side) aggregation folds a hot
-    key before the shuffle, so a placeholder patient costs one row per task."""
+    key before the shuffle, so a placeholder patient costs one row per task.
+    ``keep`` (a function of a DataFrame) may materialise the per-invoice
+    aggregate, which both the verdicts and the counterpart pairs read."""
     invoices = history.groupBy(*MATCH_KEY, "factura_id").agg(F.count(F.lit(1)).alias("rows"))
+    if keep is not None:
+        invoices = keep(invoices)
     counts = (
         invoices.where(F.col("factura_id").isNotNull())
         .groupBy(*MATCH_KEY)

@@ -122,12 +122,20 @@ def detect_for_lines(
     settings: Settings,
     snapshots: DataFrame | None = None,
     restrict: bool = True,
+    write_index: bool = False,
 ) -> tuple[DataFrame, Matches]:
-    """Match candidate lines (authorisations in ``orders``) against history."""
+    """Match candidate lines (authorisations in ``orders``) against history.
+
+    With ``write_index`` the history aggregated per key and invoice is
+    written once to the checkpoint folder, so verdicts and pairs written by
+    separate actions read it instead of recomputing it.  (Within one action
+    the shared aggregation is computed once anyway.)
+    """
     cands = detect.with_rule_key(detect.candidate_steps(lines, settings.rules), settings.rules)
     keys = candidate_keys(lines) if restrict else None
     history = history_steps(t, settings, snapshots, keys)
-    index: HistoryIndex = detect.history_index(detect.with_rule_key(history, settings.rules))
+    keep = (lambda df: materialize(df, "history-index")) if write_index else None
+    index: HistoryIndex = detect.history_index(detect.with_rule_key(history, settings.rules), keep)
     return cands, detect.match(cands, index)
 
 
@@ -137,12 +145,14 @@ def detect_invoices(
     ids: DataFrame,
     settings: Settings,
     snapshots: DataFrame | None = None,
+    write_index: bool = False,
 ) -> Detection:
-    """All hits, counterpart pairs and winning hits of the given invoices."""
+    """All hits, counterpart pairs and winning hits of the given invoices.
+    Set ``write_index`` when hits and pairs will be written separately."""
     # Candidate lines are read three times (key count, key filter, matching):
-    # checkpoint them once, which also cuts the lineage of the request.
+    # write them once, which also cuts the lineage of the request.
     lines = materialize(candidate_lines(t, ids), "candidates")
-    _, m = detect_for_lines(spark, t, lines, settings, snapshots)
+    _, m = detect_for_lines(spark, t, lines, settings, snapshots, write_index=write_index)
     hits = detect.step_hits(m, settings.passes)
     winners = detect.winning_hits(hits, m.pairs)
     return Detection(hits, m.pairs, winners)
@@ -214,7 +224,7 @@ def run_validation(
     links_path = links_path or f"{out_dir}/links"
 
     if settings is not None:
-        det = detect_invoices(spark, t, ids, settings, snapshots)
+        det = detect_invoices(spark, t, ids, settings, snapshots, write_index=True)
         hits = _write_read(det.hits, f"{out_dir}/hits")
         pairs = _write_read(det.pairs, f"{out_dir}/pairs")
     else:

@@ -106,7 +106,7 @@ class RequestProcessor:
         detected = self._log("detected", batch_id - 1)
         new_ids = asked if detected is None else asked.join(detected, "factura_id", "left_anti")
         if not new_ids.isEmpty():
-            det = validation.detect_invoices(spark, self.t, new_ids, self.settings)
+            det = validation.detect_invoices(spark, self.t, new_ids, self.settings, write_index=True)
             self._put(det.hits, "hits", batch_id)
             self._put(det.pairs, "pairs", batch_id)
         self._put(new_ids, "detected", batch_id)
