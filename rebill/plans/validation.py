@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import all_not_null
-from ..model import BASE_KEY, CORE, CORE_SNAPSHOT, ELIGIBLE_STATES, LEDGER, LEDGER_SNAPSHOT, LIVE, Settings
+from ..model import BASE_KEY, CORE_SNAPSHOT, LEDGER_SNAPSHOT, LIVE, Settings
 from ..operators import claims, detect
 from ..operators import state as st
 from ..operators.detect import HistoryIndex, Matches, Tag
