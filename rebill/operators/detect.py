@@ -145,17 +145,14 @@ def candidate_steps(lines: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
     return tag_steps(lines.where(F.col("id_estado").isin(*ELIGIBLE_STATES)), tags).drop("pass")
 
 
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
+def union_parts(parts: Sequence[DataFrame]) -> DataFrame:
+    """Bag union by column name."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
 
 
-def union_parts(parts: Sequence[DataFrame]) -> DataFrame:
-    return _union(parts)
-
-
 def source_of_pass_sql(passes: Sequence[Pass] = PASSES, column: str = "pass") -> str:
     """SQL text naming the source system of the pass in ``column``."""
     branches = " ".join(f"WHEN {p.number} THEN '{p.source}'" for p in passes)

@@ -105,9 +105,6 @@ class Detection:
     pairs: DataFrame  # (factura_id, pass, rule, other)
     winners: DataFrame  # one row per hit invoice
 
-    def persist(self) -> "Detection":
-        return Detection(self.hits.persist(), self.pairs.persist(), self.winners)
-
 
 def candidate_lines(t: Tables, ids: DataFrame) -> DataFrame:
     """Candidate lines of the given invoices, authorisations in ``orders``.
