@@ -581,6 +581,12 @@ def late_billing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.late_billing(tables(spark, tables_dir))
 
 
+def hot_patient_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient codes holding at least 1% of all lines, such as placeholder
+    patients, with their invoices, payers and providers."""
+    return audits.hot_patient_codes(tables(spark, tables_dir))
+
+
 def tax_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tax types written in more than one form for one code, per source."""
     return audits.tax_code_variants(tables(spark, tables_dir))
