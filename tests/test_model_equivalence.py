@@ -127,3 +127,23 @@ def test_plan_equals_sequential_reading(spark, case):
     det = validation.detect_invoices(spark, t, ids, S)
     got = {(r.factura_id, r["pass"], r.rule): (r.n, list(r.counterparts)) for r in det.hits.collect()}
     assert got == sequential_hits(w, set(requested))
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from rebill.operators import claims
+    from rebill.plans import jobs
+    from tests.helpers import bag
+
+    t = jobs.tables(spark, f"{data_dir}/odd")
+    shuffled = t.replace(
+        **{
+            name: getattr(t, name).repartition(7).orderBy(F.rand(3))
+            for name in ("factura", "liqtempo", "liqtempo_solben", "factura_proveedor", "liquidacion")
+        }
+    )
+    ids = claims.requested_ids(t)
+    a = validation.detect_invoices(spark, t, ids, S).winners
+    b = validation.detect_invoices(spark, shuffled, ids, S).winners
+    assert bag(a.collect()) == bag(b.collect())
