@@ -95,3 +95,28 @@ def test_report_counts_batch_and_history_rows(spark):
     batch = spark.createDataFrame([("p", 1, "o", "r"), ("s", 1, "o", "r"), ("s", 1, "o", "r"), ("t", 1, "o", "r"), (None, 1, "o", "r"), (None, 1, "o", "r"), ("q", 1, "o", "r ")], "codigo_afiliado string, monto int, nro_solben string, ruc_proveedor string").selectExpr("codigo_afiliado", "CAST(monto AS decimal(18,2)) monto", "nro_solben", "ruc_proveedor")
     got = {(r.codigo_afiliado, r.ruc_proveedor): r["count"] for r in reports.duplicate_report(batch, history).collect()}
     assert got == {("p", "r"): 2, ("s", "r"): 2}
+
+
+def test_missing_ledger_snapshot_is_a_reported_skip(spark, data_dir, scratch):
+    import datetime as dt
+
+    from rebill.model import CORE_SNAPSHOT_PASS, LEDGER_SNAPSHOT_PASS
+    from rebill.plans import validation
+
+    t = jobs.tables(spark, f"{data_dir}/sf0.001")
+    s = store(spark, scratch)
+    jobs.load_snapshots(spark, t, s, CORE, range(2019, 2026))
+    skipped = tuple(p.number for p in (CORE_SNAPSHOT_PASS, LEDGER_SNAPSHOT_PASS) if s.history(p.source)[1])
+    assert skipped == (3,)
+    now = dt.datetime(2026, 3, 31)
+    run = validation.run_validation(
+        spark, t, claims.requested_ids(t), Settings(passes=(CORE_SNAPSHOT_PASS,)), f"{scratch}/v", now,
+        snapshots=s.read(), skipped_passes=skipped,
+    )
+    assert run.skipped_passes == (3,)
+    assert run.hits.where("pass = 3").count() == 0
+    empty = validation.run_validation(spark, t, claims.requested_ids(t), None, f"{scratch}/none", now)
+    assert empty.hits.count() == 0 and empty.links.count() == 0
+    pending = empty.state.where("estado_validacion_factura_id = 1 AND tipo_validacion_factura_id = 1")
+    requested = claims.requested_ids(t)
+    assert pending.join(requested, "factura_id", "left_semi").count() == 0
