@@ -120,3 +120,21 @@ def test_missing_ledger_snapshot_is_a_reported_skip(spark, data_dir, scratch):
     pending = empty.state.where("estado_validacion_factura_id = 1 AND tipo_validacion_factura_id = 1")
     requested = claims.requested_ids(t)
     assert pending.join(requested, "factura_id", "left_semi").count() == 0
+
+
+def test_loads_keep_other_partitions_under_static_overwrite(spark, data_dir, scratch):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "static")
+    try:
+        t = jobs.tables(spark, f"{data_dir}/sf0.001")
+        s = store(spark, scratch)
+        jobs.load_snapshots(spark, t, s, CORE, range(2019, 2023))
+        jobs.load_snapshots(spark, t, s, LEDGER, range(2019, 2026))
+        jobs.load_snapshots(spark, t, s, CORE, range(2019, 2026))
+        core = claims.core_extract(claims.core_claim_lines(t, True), range(2019, 2026)).count()
+        ledger = claims.ledger_extract(t.liquidacion, range(2019, 2026)).count()
+        assert {r.source: r.records for r in s.count().collect()} == {CORE: core, LEDGER: ledger}
+        assert spark.conf.get(key) == "static"
+    finally:
+        spark.conf.set(key, previous)
