@@ -143,6 +143,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     first = members.groupBy("component").agg(F.min("first_id").alias("group_id"))
     linked = joined.join(first, "component").select(F.col("node").alias("print"), "group_id")
     groups = nodes.join(linked, "print", "left").select("print", F.coalesce("group_id", "first_id").alias("component_id"))
+    # From a written table, so that Spark may split the rows of a common fingerprint over tasks.
+    groups = materialize(groups, "groups")
     hex_digits = F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint")
     return prints.join(groups, "print").select("doc_id", hex_digits, "component_id")
 
