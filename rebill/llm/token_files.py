@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import functools
 import json
+import struct
 import unicodedata
 import uuid
 from collections.abc import Iterator
@@ -33,17 +34,33 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
+from rebill.llm.bpe import byte_letters
 from rebill.llm.words import BLANK_DROPS, words_without_blanks
 from rebill.session import materialize
 
 CHUNK_IDS = 1 << 16
 PLANES = 4
-CACHE_WORDS = 400_000
+CACHE_WORDS = 600_000
 TEXTS_AT_ONCE = 64
 MANIFEST = "shard long, path string, n_ids long, n_docs long"
 
 
+class WordIds(dict):
+    """Ids of words; a word that isn't there goes through the library's model."""
+
+    def __init__(self, model: Model) -> None:
+        self.model = model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+
+    def __missing__(self, word: str) -> bytes:
+        written = word.encode().decode("latin-1").translate(self.letters)
+        tokens = self.model.tokenize(written)
+        ids = self[word] = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        return ids
+
+
 class LibraryEncoder:
     """Ids of texts by the tokenizers library.
 
@@ -59,31 +76,22 @@ class LibraryEncoder:
             spec = json.load(file)
         self.added = [token["content"] for token in spec["added_tokens"]]
         steps = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
-        cuts = [step.get("pattern", {}).get("Regex") for step in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])]
-        self.by_word = steps == ["NFC", "Replace", "Lowercase"] and cuts == [BLANK_DROPS, None]
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _word(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():  # such words pass the library's earlier steps unchanged
-            return np.array([token.id for token in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
-        return self._whole(word)
+        cuts = [(step["type"], step.get("pattern", {}).get("Regex")) for step in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])]
+        self.by_word = steps == ["NFC", "Replace", "Lowercase"] and cuts == [("Split", BLANK_DROPS), ("ByteLevel", None)]
+        self.known = WordIds(self.tokenizer.model)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > CACHE_WORDS:
-            self.known = {}
+            self.known.clear()
         out = []
         for text in texts:
             if not self.by_word or any(token in text for token in self.added):
-                out.append(self._whole(text))
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+                out.append(np.array(ids, "<u4").tobytes())
                 continue
             # The library lowers each letter by itself, so a final sigma stays a plain one.
             words = words_without_blanks(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
-            for word in set(words).difference(self.known):
-                self.known[word] = self._word(word)
             out.append(b"".join(map(self.known.__getitem__, words)))
         return out
 
@@ -207,4 +215,5 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
 
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     files = manifest.select("path", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("start"))
-    return files.repartition("path").mapInPandas(read, "doc_id long, start long, n_tokens long, ids binary")
+    # A number of its own for the partitions, or Spark would join the few small rows in one task.
+    return files.repartition(max(1, manifest.count())).mapInPandas(read, "doc_id long, start long, n_tokens long, ids binary")

@@ -90,6 +90,9 @@ def words_without_blanks(text: str) -> list[str]:
     starts |= kind == NUMBER
     if "'" in text:
         _contractions(text, kind, starts, False)
-    codes[kind == SPACE] = MARK
+    space = kind == SPACE
+    codes[space] = MARK
+    starts[space] = False
+    starts[1:] &= ~space[:-1]  # white space cuts already
     parts = np.insert(codes, np.flatnonzero(starts), MARK).tobytes().decode("utf-32-le").split(chr(MARK))
-    return [part for part in parts if part]
+    return list(filter(None, parts))
