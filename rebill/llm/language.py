@@ -112,13 +112,15 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit on labelled rows of ``docs`` outside the held-out quarter."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # Turns are taken in 64 parts of each language, so a common one isn't ordered by one task.
+    mixed = F.xxhash64("doc_id")
+    turn = Window.partitionBy("lang", F.pmod(mixed, F.lit(64))).orderBy(mixed, "doc_id")
     # Drawn from ids alone; the texts of the sample follow in a second scan.
     drawn = (
         labelled.select("doc_id", "lang")
         .withColumn("turn", F.row_number().over(turn))
         .where(F.col("turn") <= sample_rows)
-        .orderBy("turn", "lang")
+        .orderBy("turn", mixed, "doc_id")
         .limit(sample_rows)
     )
     ids = [row.doc_id for row in drawn.select("doc_id").collect()]
