@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
 
 def _normalise(edges: DataFrame) -> DataFrame:
     """Undirected edges as distinct (a, b) with a < b; self loops dropped."""
@@ -58,7 +56,7 @@ def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame
     current = _normalise(edges)
     if checkpoint:
         current = current.checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = _small_star(_large_star(current))
         if checkpoint:
             nxt = nxt.checkpoint(eager=True)
@@ -66,8 +64,6 @@ def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame
             current = nxt
             break
         current = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
     adj = _adjacency(current)
     labels = adj.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
