@@ -20,9 +20,22 @@ from pyspark.sql.types import StructType
 from .files import fs_path
 
 
+# Blanks, empty texts, quotes and line breaks are part of a code and must come
+# back as they were.  Null is written as a character that no value holds.
+WRITE_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": "\u0001",
+    "emptyValue": '""',
+    "escape": '"',
+}
+READ_OPTIONS = {**WRITE_OPTIONS, "emptyValue": "", "multiLine": True, "enforceSchema": True}
+
+
 def write_csv_report(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header row, replacing an earlier report."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def _header(spark: SparkSession, fs, path) -> tuple[str, ...]:
@@ -62,7 +75,7 @@ def read_csv_parts(spark: SparkSession, folder: str, schema: StructType) -> Data
     frames = []
     for header, paths in sorted(part_files_by_header(spark, folder).items()):
         raw_schema = ", ".join(f"`{c}` string" for c in header)
-        df = spark.read.schema(raw_schema).option("header", True).option("enforceSchema", True).csv(paths)
+        df = spark.read.schema(raw_schema).options(**READ_OPTIONS).csv(paths)
         frames.append(
             df.select(
                 *[

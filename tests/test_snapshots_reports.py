@@ -4,6 +4,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rebill.model import CORE, LEDGER, Settings
 from rebill.operators import claims, reports
@@ -138,3 +139,11 @@ def test_loads_keep_other_partitions_under_static_overwrite(spark, data_dir, scr
         assert spark.conf.get(key) == "static"
     finally:
         spark.conf.set(key, previous)
+
+
+def test_csv_reports_keep_awkward_values(spark, scratch):
+    values = [" a ", "a", " ", "", None, 'say "hi"', '"', "two\nlines", "a\r\nb", "back\\slash", "ends\\", "a,b", "001", "null"]
+    schema = StructType([StructField("id", LongType()), StructField("code", StringType()), StructField("other", StringType())])
+    df = spark.createDataFrame([(i, v, values[-i]) for i, v in enumerate(values)], schema)
+    csv_reports.write_csv_report(df, f"{scratch}/report")
+    assert bag(csv_reports.read_csv_parts(spark, f"{scratch}/report", schema).collect()) == bag(df.collect())
