@@ -71,7 +71,10 @@ def core_claim_lines_no_auth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def requested_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct requested invoice ids, whether each exists and has a validation row."""
-    return claims.requested_id_report(tables(spark, tables_dir))
+    t = tables(spark, tables_dir)
+    if claims.requested_ids(t).isEmpty():
+        raise ValueError("the list of invoice ids is empty")
+    return claims.requested_id_report(t)
 
 
 def candidates(spark: SparkSession, tables_dir: str) -> DataFrame:

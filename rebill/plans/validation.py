@@ -8,9 +8,11 @@ source, tagged with its steps and aggregated once.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,10 @@ from ..operators import claims, detect
 from ..operators import state as st
 from ..operators.detect import HistoryIndex, Matches, Tag
 from ..session import materialize
+from ..sources.files import exists
 from ..sources.tables import Tables
 
-# Largest number of distinct candidate base keys that is broadcast to filter
-# history before its aggregation; above it history is aggregated whole.
-DEFAULT_BROADCAST_KEYS = 2_000_000
+log = logging.getLogger(__name__)
 
 
 def history_steps(
@@ -37,12 +38,13 @@ def history_steps(
     order number take one copy per authorisation, rule 4's live history one
     copy per line.  When ``snapshots`` (the stored snapshot table) is given,
     passes 2 and 3 read it, pruned by source, instead of the base tables.
-    ``keys`` (a broadcastable set of base keys) filters every source before
-    its rows are copied per step.
+    ``keys`` (the candidates' base keys) filters every source before its rows
+    are copied per step.  Spark broadcasts a small key set and shuffles a large
+    one, so the filter holds for requests of any size.
     """
 
     def keep(frame: DataFrame) -> DataFrame:
-        return frame if keys is None else frame.join(F.broadcast(keys), list(BASE_KEY), "left_semi")
+        return frame if keys is None else frame.join(keys, list(BASE_KEY), "left_semi")
 
     core = t
     if keys is not None:
@@ -52,7 +54,7 @@ def history_steps(
             "codigo_iafa", "codigo_afiliado", F.col("fch_atencion").alias("fecha")
         ).distinct()
         core = t.replace(
-            liqtempo=t.liqtempo.join(F.broadcast(line_keys), ["codigo_iafa", "codigo_afiliado", "fecha"], "left_semi")
+            liqtempo=t.liqtempo.join(line_keys, ["codigo_iafa", "codigo_afiliado", "fecha"], "left_semi")
         )
 
     core_tags: list[Tag] = []
@@ -79,22 +81,9 @@ def history_steps(
     return detect.union_parts([p.select(*cols) for p in parts])
 
 
-def candidate_keys(
-    candidates: DataFrame, max_keys: int = DEFAULT_BROADCAST_KEYS
-) -> DataFrame | None:
-    """Distinct base keys of the candidates, if there are at most
-    ``max_keys`` of them.
-
-    The keys are counted; only a set of proven small size is returned for
-    broadcasting, so history can be filtered map-side before it is copied per
-    step and shuffled.  For a larger set None is returned and history is
-    aggregated whole, which gives the same result.  ``candidates`` should be
-    materialised (checkpointed), as the count reads them once more.
-    """
-    keys = candidates.where(all_not_null(BASE_KEY)).select(*BASE_KEY).distinct()
-    if keys.count() > max_keys:
-        return None
-    return keys
+def candidate_keys(candidates: DataFrame) -> DataFrame:
+    """Distinct base keys of the candidates, to filter history with."""
+    return candidates.where(all_not_null(BASE_KEY)).select(*BASE_KEY).distinct()
 
 
 @dataclass(frozen=True)
@@ -146,8 +135,7 @@ def detect_invoices(
 ) -> Detection:
     """All hits, counterpart pairs and winning hits of the given invoices.
     Set ``write_index`` when hits and pairs will be written separately."""
-    # Candidate lines are read three times (key count, key filter, matching):
-    # write them once, which also cuts the lineage of the request.
+    # Candidate lines are read twice (key filter and matching): write them once, which also cuts the lineage of the request.
     lines = materialize(candidate_lines(t, ids), "candidates")
     _, m = detect_for_lines(spark, t, lines, settings, snapshots, write_index=write_index)
     hits = detect.step_hits(m, settings.passes)
@@ -189,6 +177,20 @@ class ValidationRun:
     skipped_passes: tuple[int, ...] = ()
 
 
+def passes_without_history(t: Tables, settings: Settings) -> list[int]:
+    """Passes over the ledger when it is missing or has no row of the listed
+    years.  They are skipped, which is logged."""
+    numbers = [p.number for p in settings.passes if p.history == LEDGER_SNAPSHOT]
+    try:
+        if not numbers or not claims.ledger_extract(t.liquidacion, settings.years).isEmpty():
+            return []
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    log.warning("the ledger has no history; passes %s are skipped", numbers)
+    return numbers
+
+
 def _write_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -212,7 +214,8 @@ def run_validation(
     is lost in between.  The new validation table goes to ``out_dir/state``,
     never over the table being read; the new links go to
     ``out_dir/new_links`` and are appended to the link table at
-    ``links_path`` (default ``out_dir/links``).  ``settings`` of None means
+    ``links_path`` (default ``out_dir/links``), which starts as the stored
+    links; a run repeated into the same table adds nothing.  ``settings`` of None means
     every pass was skipped: no invoice hits, pending ones become unique.
     """
     ids = ids.select(F.col("factura_id").cast("bigint")).where(F.col("factura_id").isNotNull()).distinct()
@@ -220,6 +223,14 @@ def run_validation(
         raise ValueError("the list of invoice ids is empty")
     links_path = links_path or f"{out_dir}/links"
 
+    # Others see which rows are being validated before any verdict exists.
+    marked = st.transition(t.factura_validaciones, now, requested=ids, mark_duplicate=False, mark_unique=False)
+    marked.write.mode("overwrite").parquet(f"{out_dir}/in_process")
+    if settings is not None and snapshots is None:
+        missing = passes_without_history(t, settings)
+        skipped_passes = tuple(sorted({*skipped_passes, *missing}))
+        passes = tuple(p for p in settings.passes if p.number not in missing)
+        settings = replace(settings, passes=passes) if passes else None
     if settings is not None:
         det = detect_invoices(spark, t, ids, settings, snapshots, write_index=True)
         hits = _write_read(det.hits, f"{out_dir}/hits")
@@ -231,7 +242,10 @@ def run_validation(
     new_state = st.transition(t.factura_validaciones, now, requested=ids, winners=winners)
     state = _write_read(new_state, f"{out_dir}/state")
     found = st.found_links(pairs, t.factura_validaciones)
-    fresh = st.stamped_links(st.new_links(found, t.factura_validacion_duplicados), now)
+    # The link table starts as the stored links; a repeated run finds its own links there.
+    if not exists(spark, f"{links_path}/_SUCCESS"):
+        t.factura_validacion_duplicados.write.mode("overwrite").parquet(links_path)
+    fresh = st.stamped_links(st.new_links(found, spark.read.parquet(links_path)), now)
     appended = _write_read(fresh, f"{out_dir}/new_links")
     appended.write.mode("append").parquet(links_path)
     return ValidationRun(state, appended, hits, pairs, winners, skipped_passes)

@@ -6,9 +6,10 @@ Parquet column pruning and filter pushdown apply to each query.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     # invoice header (core)
@@ -51,36 +52,42 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The base tables of one data set, as lazily read DataFrames."""
+    """The base tables of one data set, each read when it is first used, so a
+    job needs only the tables that it works on."""
 
-    factura: DataFrame
-    factura_proveedor: DataFrame
-    liqtempo: DataFrame
-    liqtempo_solben: DataFrame
-    liquidacion: DataFrame
-    factura_validaciones: DataFrame
-    factura_validacion_duplicados: DataFrame
-    solicitudes_validacion: DataFrame
-    atenciones_lote: DataFrame
+    def __init__(self, read: Callable[[str], DataFrame] | None = None, **frames: DataFrame) -> None:
+        unknown = set(frames) - set(TABLE_NAMES)
+        if unknown:
+            raise ValueError(f"unknown tables {sorted(unknown)}")
+        self._read, self._frames = read, frames
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLE_NAMES:
+            raise AttributeError(name)
+        if name not in self._frames:
+            if self._read is None:
+                raise ValueError(f"table {name!r} was not given")
+            self._frames[name] = self._read(name)
+        return self._frames[name]
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Tables":
-        return cls(**{name: read_table(spark, root, name) for name in TABLE_NAMES})
+        return cls(lambda name: read_table(spark, root, name))
 
     def for_invoices(self, ids: DataFrame) -> "Tables":
         """The core tables restricted to the invoices in ``ids`` (a
         ``factura_id`` column), so claim lines of a request are built from
         its own rows instead of joining every line first."""
         ids = ids.select("factura_id").distinct()
+        lines = self.liqtempo.join(ids, "factura_id", "left_semi")
+        line_ids = lines.select(F.col("id").alias("liqtempo_id"))
         return self.replace(
             factura=self.factura.join(ids.withColumnRenamed("factura_id", "id"), "id", "left_semi"),
-            liqtempo=self.liqtempo.join(ids, "factura_id", "left_semi"),
+            liqtempo=lines,
+            liqtempo_solben=self.liqtempo_solben.join(line_ids, "liqtempo_id", "left_semi"),
             factura_proveedor=self.factura_proveedor.join(ids, "factura_id", "left_semi"),
         )
 
     def replace(self, **frames: DataFrame) -> "Tables":
-        values = {name: getattr(self, name) for name in TABLE_NAMES}
-        values.update(frames)
-        return Tables(**values)
+        return Tables(self._read, **{**self._frames, **frames})

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rebill.model import Settings
 from rebill.operators import state
 from rebill.plans import validation
-from tests.helpers import make_tables
+from rebill.sources.tables import TABLE_NAMES, Tables, read_table
+from tests.helpers import bag, make_tables
 from tests.world import claim, request, vrow, world
 
 NOW = dt.datetime(2026, 3, 31, 12, 0, 0)
@@ -128,3 +129,35 @@ def test_settings_reject_empty_years_and_unknown_sources():
         Settings(passes=(Pass(9, "live", "elsewhere"),))
     with pytest.raises(ValueError):
         check_source("elsewhere")
+
+
+def test_runs_into_one_folder_add_each_link_once(spark, scratch):
+    stored = [dict(factura_id=9, factura_validacion_id=1001, created_at=NOW, updated_at=NOW)]
+    t = make_tables(spark, **world([claim(1), claim(2)], links=stored))
+    for _ in range(2):
+        run(spark, t, scratch, 1, 2)
+    table = spark.read.parquet(f"{scratch}/links").select("factura_validacion_id", "factura_id")
+    assert sorted(map(tuple, table.collect())) == [(1001, 2), (1001, 9), (1002, 1)]
+    marked = spark.read.parquet(f"{scratch}/in_process")
+    assert marked.where("spark_process and tipo_validacion_factura_id = 1").count() == 2
+
+
+def test_a_missing_ledger_is_a_skipped_pass(spark, data_dir, scratch):
+    given = make_tables(spark, **world([claim(1), claim(2)]))
+    frames = {name: getattr(given, name) for name in TABLE_NAMES if name != "liquidacion"}
+    t = Tables(lambda name: read_table(spark, f"{data_dir}/nowhere", name), **frames)
+    r = run(spark, t, scratch, 1, 2)
+    assert r.skipped_passes == (3,) and r.hits.count() > 0
+
+
+def test_hits_do_not_depend_on_broadcast_joins(spark):
+    t = make_tables(spark, **world([claim(1), claim(2), claim(3, patient="20001-555555555-00")]))
+    hits = []
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    for threshold in ("10MB", "-1"):
+        spark.conf.set(key, threshold)
+        try:
+            hits.append(bag(validation.detect_invoices(spark, t, ids_of(spark, 1, 2, 3), Settings()).hits.collect()))
+        finally:
+            spark.conf.unset(key)
+    assert hits[0] == hits[1] and hits[0]
