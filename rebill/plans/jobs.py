@@ -667,3 +667,11 @@ def validate_request_stream(spark: SparkSession, tables_dir: str, root: str | No
         file_glob="solicitudes_validacion.parquet",
     )
     return state.state_view(request_stream.latest_state(spark, paths))
+
+
+def late_billing_hits(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Late invoices per provider and payer, with those found duplicate."""
+    t = tables(spark, tables_dir)
+    late = materialize(audits.late_invoices(t), "late-invoices")
+    found = validation.detect_invoices(spark, t, late.select("factura_id"), settings)
+    return audits.late_billing_hits(t, late, found.winners)
