@@ -117,6 +117,15 @@ def requested_ids(t: Tables) -> DataFrame:
     return request_ids(t.solicitudes_validacion, "validate")
 
 
+def largest_request(requests: DataFrame) -> DataFrame:
+    """Distinct invoice ids of the validation request that names the most; of
+    equal ones, that with the smallest request id."""
+    named = requests.where(F.col("operation") == "validate").select("request_id", "factura_id").dropna().distinct()
+    sizes = named.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.orderBy(F.desc("n"), "request_id").limit(1)
+    return named.join(largest, "request_id", "left_semi").select("factura_id")
+
+
 def requested_id_report(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Each requested id once, whether the invoice exists and whether it has
     a validation row."""

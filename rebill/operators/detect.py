@@ -110,7 +110,8 @@ class HistoryIndex:
     """History aggregated per step key.
 
     ``invoices``: rows per (step key, invoice id), null ids included.
-    ``counts``: per step key, ``n`` = rows with a non-null invoice id.
+    ``counts``: per step key, ``n`` = rows with a non-null invoice id, and the
+    smallest and largest such id (``first_id``, ``last_id``).
     """
 
     invoices: DataFrame
@@ -128,7 +129,11 @@ def history_index(history: DataFrame, keep=None) -> HistoryIndex:
     counts = (
         invoices.where(F.col("factura_id").isNotNull())
         .groupBy(*MATCH_KEY)
-        .agg(F.sum("rows").cast("bigint").alias("n"))
+        .agg(
+            F.sum("rows").cast("bigint").alias("n"),
+            F.min("factura_id").alias("first_id"),
+            F.max("factura_id").alias("last_id"),
+        )
     )
     return HistoryIndex(invoices, counts)
 
@@ -170,10 +175,13 @@ class Matches:
     ``rows``: one row per hitting candidate line and step, with ``n``.
     ``pairs``: distinct (factura_id, pass, rule, other) where ``other`` is a
     different invoice in a group the candidate hit.
+    ``chains``: edges (a, b) that connect the same invoices as ``pairs`` do, but
+    one per member of a group, not one per pair.
     """
 
     rows: DataFrame
     pairs: DataFrame
+    chains: DataFrame
 
 
 def match(candidates: DataFrame, index: HistoryIndex) -> Matches:
@@ -192,7 +200,12 @@ def match(candidates: DataFrame, index: HistoryIndex) -> Matches:
         .select(F.col("cand").alias("factura_id"), "pass", "rule", "other")
         .distinct()
     )
-    return Matches(rows, pairs)
+    # A candidate is linked to every other invoice of its group, so linking each
+    # member to the group's smallest history id connects the same invoices.
+    groups = rows.select(*MATCH_KEY, "first_id").distinct()
+    members = others.join(groups, list(MATCH_KEY), "inner").select(F.col("other").alias("a"), F.col("first_id").alias("b"))
+    chains = members.unionByName(rows.select(F.col("factura_id").alias("a"), F.col("first_id").alias("b")))
+    return Matches(rows, pairs, chains.where(F.col("a") != F.col("b")).distinct())
 
 
 def step_hits(matches: Matches, passes: Sequence[Pass] = PASSES, with_message: bool = True) -> DataFrame:
@@ -210,6 +223,14 @@ def step_hits(matches: Matches, passes: Sequence[Pass] = PASSES, with_message: b
     )
 
 
+def verdicts(matches: Matches, passes: Sequence[Pass] = PASSES) -> DataFrame:
+    """The winning hit of each invoice (pass, rule and message) without its
+    counterparts, straight from the hitting rows."""
+    message = hit_message(source_of_pass_sql(passes)).alias("message")
+    last = matches.rows.select("factura_id", F.struct("pass", "rule", message).alias("w")).groupBy("factura_id")
+    return last.agg(F.max("w").alias("w")).select("factura_id", "w.pass", "w.rule", "w.message")
+
+
 def invoice_counterparts(pairs: DataFrame) -> DataFrame:
     """Distinct counterpart ids of each invoice over all its hits, ascending."""
     return pairs.groupBy("factura_id").agg(sorted_ids("other").alias("counterparts"))
@@ -236,4 +257,3 @@ def winning_hits(hits: DataFrame, pairs: DataFrame) -> DataFrame:
         .join(invoice_counterparts(pairs), "factura_id", "left")
         .withColumn("counterparts", F.coalesce("counterparts", F.array().cast("array<bigint>")))
     )
-

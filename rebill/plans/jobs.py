@@ -8,6 +8,7 @@ their output folder from the session's checkpoint root, unless one is given.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +20,21 @@ from ..functions.messages import hit_message
 from ..model import (
     AMOUNT_RULE,
     ATTENTION_RULE,
+    BASE_KEY,
     CORE,
     CORE_SNAPSHOT_PASS,
     INVOICE_RULE,
     LEDGER,
     LEDGER_SNAPSHOT_PASS,
     LIVE_PASS,
+    PASSES,
+    PENDING,
     TAX_TYPE_RULE,
+    Pass,
     Rule,
     Settings,
 )
-from ..operators import audits, claims, components, detect, reports, risk, state
+from ..operators import audits, claims, components, detect, findings, reports, risk, state
 from ..session import materialize, run_folder
 from ..sources import csv_reports
 from ..sources.snapshots import SnapshotStore
@@ -372,16 +377,13 @@ def final_state_counts(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
 
 
+def _pending_ids(t: Tables) -> DataFrame:
+    return t.factura_validaciones.where(findings.in_state(PENDING)).select("factura_id").distinct()
+
+
 def validate_all_pending(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill: validate every invoice that has a pending validation row."""
-    t = tables(spark, tables_dir)
-    pending = (
-        t.factura_validaciones.where(
-            (F.col("estado_validacion_factura_id") == 1) & (F.col("tipo_validacion_factura_id") == 1)
-        )
-        .select("factura_id")
-        .distinct()
-    )
+    pending = _pending_ids(tables(spark, tables_dir))
     return state.state_view(_run(spark, tables_dir, "validate-pending", ids=pending, out_dir=out_dir).state)
 
 
@@ -406,10 +408,9 @@ def reset_invoices(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 # --- snapshots ----------------------------------------------------------------------
 
 
-def snapshot_store(spark: SparkSession, location: str | None = None, database: str | None = None) -> SnapshotStore:
-    location = location or run_folder(spark, "snapshots")
-    database = database or "rebill_" + location.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-    return SnapshotStore(spark, database, location=location)
+def snapshot_store(spark: SparkSession, location: str | None = None) -> SnapshotStore:
+    """The store at ``location``, or a new one for this run."""
+    return SnapshotStore(spark, location or run_folder(spark, "snapshots"))
 
 
 def _core_loader(t: Tables):
@@ -426,18 +427,22 @@ def load_snapshots(spark: SparkSession, t: Tables, store: SnapshotStore, source:
     return store.load(source, years, loader)
 
 
-def load_core_snapshot(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Store the core snapshot of the listed years and read it back."""
-    store = snapshot_store(spark)
-    load_snapshots(spark, tables(spark, tables_dir), store, CORE, settings.years)
-    return store.read(CORE)
+def load_core_snapshot(
+    spark: SparkSession, tables_dir: str, store: str | None = None, years: Sequence[int] = DEFAULT.years
+) -> DataFrame:
+    """Store the core snapshot of the listed years and read the source back."""
+    snapshots = snapshot_store(spark, store)
+    load_snapshots(spark, tables(spark, tables_dir), snapshots, CORE, years)
+    return snapshots.read(CORE)
 
 
-def load_ledger_snapshot(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Store the ledger snapshot of the listed years and read it back."""
-    store = snapshot_store(spark)
-    load_snapshots(spark, tables(spark, tables_dir), store, LEDGER, settings.years)
-    return store.read(LEDGER)
+def load_ledger_snapshot(
+    spark: SparkSession, tables_dir: str, store: str | None = None, years: Sequence[int] = DEFAULT.years
+) -> DataFrame:
+    """Store the ledger snapshot of the listed years and read the source back."""
+    snapshots = snapshot_store(spark, store)
+    load_snapshots(spark, tables(spark, tables_dir), snapshots, LEDGER, years)
+    return snapshots.read(LEDGER)
 
 
 def reload_snapshot_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,26 +474,63 @@ def count_snapshot_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _both_loaded(spark, tables_dir).count()
 
 
+def maintain_snapshot_store(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Yearly upkeep of a lasting store: load both sources, load core again
+    with newer years, replace the ledger by the two years still needed, and
+    list what is stored.  Each step opens the store by its location alone."""
+    store = store or run_folder(spark, "snapshots")
+    t = tables(spark, tables_dir)
+    load_snapshots(spark, t, snapshot_store(spark, store), CORE, range(2019, 2023))
+    load_snapshots(spark, t, snapshot_store(spark, store), LEDGER, range(2019, 2026))
+    load_snapshots(spark, t, snapshot_store(spark, store), CORE, range(2021, 2026))
+    snapshot_store(spark, store).drop(LEDGER)
+    load_snapshots(spark, t, snapshot_store(spark, store), LEDGER, (2021, 2024))
+    return snapshot_store(spark, store).partition_counts()
+
+
+def validate_with_store(
+    spark: SparkSession, t: Tables, ids: DataFrame, store: SnapshotStore, passes: Sequence[Pass], out_dir: str
+) -> validation.ValidationRun:
+    """Validate ``ids`` against every stored snapshot year, and live history if
+    ``passes`` has it.  A source with nothing stored is a skipped pass."""
+    skipped = tuple(p.number for p in passes if p != LIVE_PASS and store.history(p.source)[1])
+    kept = tuple(p for p in passes if p.number not in skipped)
+    settings = replace(DEFAULT, passes=kept) if kept else None
+    return validation.run_validation(
+        spark, t, ids, settings, out_dir, _now(), snapshots=store.read(), skipped_passes=skipped
+    )
+
+
 def validate_snapshots_only(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate the requested invoices against the stored snapshots only,
-    pruned by source; a source with nothing stored is a skipped pass."""
+    """Validate the requested invoices against the stored snapshots only."""
     store = _both_loaded(spark, tables_dir)
     t = tables(spark, tables_dir)
-    snapshot_passes = (CORE_SNAPSHOT_PASS, LEDGER_SNAPSHOT_PASS)
-    skipped = tuple(p.number for p in snapshot_passes if store.history(p.source)[1])
-    passes = tuple(p for p in snapshot_passes if p.number not in skipped)
-    settings = replace(DEFAULT, passes=passes) if passes else None
-    run = validation.run_validation(
-        spark,
-        t,
-        claims.requested_ids(t),
-        settings,
-        out_dir or run_folder(spark, "validate-snapshots"),
-        _now(),
-        snapshots=store.read(),
-        skipped_passes=skipped,
-    )
-    return state.state_view(run.state)
+    passes = (CORE_SNAPSHOT_PASS, LEDGER_SNAPSHOT_PASS)
+    out_dir = out_dir or run_folder(spark, "validate-snapshots")
+    return state.state_view(validate_with_store(spark, t, claims.requested_ids(t), store, passes, out_dir).state)
+
+
+def validate_id_list(
+    spark: SparkSession,
+    tables_dir: str,
+    ids: Sequence[int] | None = None,
+    store: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Validate a list of invoice ids against live history and the snapshots
+    stored at ``store``; write the new validation table and new links.
+
+    Without ``ids`` the list is that of the largest validation request in the
+    queue; without ``store`` both snapshots are loaded into a new one first.
+    """
+    t = tables(spark, tables_dir)
+    if ids is None:
+        listed = claims.largest_request(t.solicitudes_validacion)
+    else:
+        listed = spark.createDataFrame([(int(i),) for i in ids], "factura_id bigint")
+    snapshots = snapshot_store(spark, store) if store else _both_loaded(spark, tables_dir)
+    out_dir = out_dir or run_folder(spark, "validate-ids")
+    return state.state_view(validate_with_store(spark, t, listed, snapshots, PASSES, out_dir).state)
 
 
 # --- audits -------------------------------------------------------------------------
@@ -675,3 +717,48 @@ def late_billing_hits(spark: SparkSession, tables_dir: str, settings: Settings =
     late = materialize(audits.late_invoices(t), "late-invoices")
     found = validation.detect_invoices(spark, t, late.select("factura_id"), settings)
     return audits.late_billing_hits(t, late, found.winners)
+
+
+# --- findings for claims reviewers ------------------------------------------------------
+
+
+def placeholder_patient_hits(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Hits of requested invoices whose key uses a placeholder patient code, per
+    payer, pass and rule: matches that the code alone may have caused."""
+    t = tables(spark, tables_dir)
+    # A hundred codes at most, so they can be sent to every task.
+    codes = F.broadcast(findings.placeholder_patients(t))
+    lines = validation.candidate_lines(t, claims.requested_ids(t)).join(codes, "codigo_afiliado", "left_semi")
+    _, m = validation.detect_for_lines(spark, t, materialize(lines, "candidates"), settings)
+    return findings.hits_per_payer(m.rows)
+
+
+def verdict_drift_audit(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Stored verdicts that validating the decided invoices anew does not
+    support.  No table is changed."""
+    t = tables(spark, tables_dir)
+    decided = findings.decided_rows(t.factura_validaciones)
+    lines = materialize(validation.candidate_lines(t, decided.select("factura_id").distinct()), "candidates")
+    _, m = validation.detect_for_lines(spark, t, lines, settings)
+    return findings.verdict_drift(decided, detect.verdicts(m, settings.passes))
+
+
+def rebilling_cases(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Pending invoices grouped with the invoices they repeat, and the amount
+    billed beyond the first invoice of each group."""
+    t = tables(spark, tables_dir)
+    lines = materialize(validation.candidate_lines(t, _pending_ids(t)), "candidates")
+    _, m = validation.detect_for_lines(spark, t, lines, settings)
+    return findings.billing_cases(t, m.chains)
+
+
+def missed_repeats(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Requested invoices without any hit that still repeat another invoice:
+    matched by a single history row, or hidden by how codes are written."""
+    t = tables(spark, tables_dir)
+    lines = materialize(validation.candidate_lines(t, claims.requested_ids(t)), "candidates")
+    _, m = validation.detect_for_lines(spark, t, lines, settings)
+    missed = materialize(lines.join(m.rows.select("factura_id").distinct(), "factura_id", "left_anti"), "missed")
+    keys = missed.select(*[findings.plain_spelling(c, F.col(c)).alias(c) for c in BASE_KEY]).dropna().distinct()
+    history = validation.history_steps(t, settings, keys=keys, spelling=findings.plain_spelling)
+    return findings.repeats_in_plain_spelling(detect.candidate_steps(missed, settings.rules), history)

@@ -9,11 +9,11 @@ source, tagged with its steps and aggregated once.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import all_not_null
@@ -28,8 +28,24 @@ from ..sources.tables import Tables
 log = logging.getLogger(__name__)
 
 
+def _with_keys(frame: DataFrame, keys: DataFrame, columns: dict[str, str], spelling: Callable[[str, Column], Column]) -> DataFrame:
+    """Rows of ``frame`` whose key is in ``keys``; ``columns`` maps the key's
+    column names to those of ``frame``."""
+    wanted = keys.select(*[F.col(k).alias(f"_{k}") for k in columns]).distinct()
+    same = [spelling(k, F.col(c)) == F.col(f"_{k}") for k, c in columns.items()]
+    return frame.join(wanted, same, "left_semi")
+
+
+def _as_written(name: str, value: Column) -> Column:
+    return value
+
+
 def history_steps(
-    t: Tables, settings: Settings, snapshots: DataFrame | None = None, keys: DataFrame | None = None
+    t: Tables,
+    settings: Settings,
+    snapshots: DataFrame | None = None,
+    keys: DataFrame | None = None,
+    spelling: Callable[[str, Column], Column] = _as_written,
 ) -> DataFrame:
     """All history rows tagged with the (pass, rule) steps they serve.
 
@@ -40,22 +56,20 @@ def history_steps(
     passes 2 and 3 read it, pruned by source, instead of the base tables.
     ``keys`` (the candidates' base keys) filters every source before its rows
     are copied per step.  Spark broadcasts a small key set and shuffles a large
-    one, so the filter holds for requests of any size.
+    one, so the filter holds for requests of any size.  ``spelling`` (of a key
+    column's name and value) is applied to history before it is compared with
+    ``keys``; the rows returned are as written.
     """
 
     def keep(frame: DataFrame) -> DataFrame:
-        return frame if keys is None else frame.join(keys, list(BASE_KEY), "left_semi")
+        return frame if keys is None else _with_keys(frame, keys, {c: c for c in BASE_KEY}, spelling)
 
     core = t
     if keys is not None:
         # Lines carry three of the four base-key columns: filter them before
         # they are joined to headers, providers and authorisations.
-        line_keys = keys.select(
-            "codigo_iafa", "codigo_afiliado", F.col("fch_atencion").alias("fecha")
-        ).distinct()
-        core = t.replace(
-            liqtempo=t.liqtempo.join(line_keys, ["codigo_iafa", "codigo_afiliado", "fecha"], "left_semi")
-        )
+        line_key = {"codigo_iafa": "codigo_iafa", "codigo_afiliado": "codigo_afiliado", "fch_atencion": "fecha"}
+        core = t.replace(liqtempo=_with_keys(t.liqtempo, keys, line_key, spelling))
 
     core_tags: list[Tag] = []
     parts: list[DataFrame] = []

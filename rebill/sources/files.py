@@ -21,3 +21,11 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (overwriting one left by a retry)."""
     fs, p = fs_path(spark, path)
     fs.create(p, True).close()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none if it does not exist."""
+    fs, p = fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(p) if entry.isDirectory())

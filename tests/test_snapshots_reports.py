@@ -1,6 +1,7 @@
 """Snapshot loads, drops and counts; CSV reports and their consolidation."""
 
-import uuid
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tests.helpers import bag
 
 
 def store(spark, scratch):
-    return SnapshotStore(spark, "snap_" + uuid.uuid4().hex[:8], location=f"{scratch}/db")
+    return SnapshotStore(spark, f"{scratch}/store")
 
 
 def test_overlapping_loads_store_each_year_once(spark, data_dir, scratch):
@@ -123,22 +124,44 @@ def test_missing_ledger_snapshot_is_a_reported_skip(spark, data_dir, scratch):
     assert pending.join(requested, "factura_id", "left_semi").count() == 0
 
 
-def test_loads_keep_other_partitions_under_static_overwrite(spark, data_dir, scratch):
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "static")
-    try:
-        t = jobs.tables(spark, f"{data_dir}/sf0.001")
-        s = store(spark, scratch)
-        jobs.load_snapshots(spark, t, s, CORE, range(2019, 2023))
-        jobs.load_snapshots(spark, t, s, LEDGER, range(2019, 2026))
-        jobs.load_snapshots(spark, t, s, CORE, range(2019, 2026))
-        core = claims.core_extract(claims.core_claim_lines(t, True), range(2019, 2026)).count()
-        ledger = claims.ledger_extract(t.liquidacion, range(2019, 2026)).count()
-        assert {r.source: r.records for r in s.count().collect()} == {CORE: core, LEDGER: ledger}
-        assert spark.conf.get(key) == "static"
-    finally:
-        spark.conf.set(key, previous)
+def test_a_load_cut_short_is_loaded_again(spark, data_dir, scratch):
+    t = jobs.tables(spark, f"{data_dir}/sf0.001")
+    s = store(spark, scratch)
+    # What a load leaves that stops before its end: rows without the marker.
+    rows = claims.ledger_extract(t.liquidacion, (2021,)).drop("snapshot_year")
+    rows.write.parquet(f"{scratch}/store/source=ledger/load=broken/snapshot_year=2021")
+    assert s.partitions() == [] and s.read().count() == 0
+    assert jobs.load_snapshots(spark, t, s, LEDGER, (2021,)) == [2021]
+    assert s.read(LEDGER).count() == rows.count() > 0
+
+
+def test_another_process_finds_the_stored_years(spark, data_dir, scratch):
+    folder, location = f"{data_dir}/sf0.001", f"{scratch}/store"
+    command = [sys.executable, "-m", "rebill", "load_ledger_snapshot", folder, "--store", location, "--years", "2021,2022"]
+    subprocess.run([*command, "--master", "local[2]"], check=True, timeout=300)
+    t = jobs.tables(spark, folder)
+    s = store(spark, scratch)
+    assert {year for _, year in s.partitions()} == {2021, 2022}
+    assert jobs.load_snapshots(spark, t, s, LEDGER, (2021, 2022, 2023)) == [2023]
+    assert s.read(LEDGER).count() == claims.ledger_extract(t.liquidacion, (2021, 2022, 2023)).count()
+
+
+def test_id_list_is_validated_against_a_store(spark, data_dir, scratch):
+    folder, location = f"{data_dir}/sf0.001", f"{scratch}/store"
+    t = jobs.tables(spark, folder)
+    for source in (CORE, LEDGER):
+        jobs.load_snapshots(spark, t, store(spark, scratch), source, range(2019, 2026))
+    ids = [r.factura_id for r in claims.requested_ids(t).collect()]
+    want = bag(jobs.validate_invoices(spark, folder).collect())
+    for _ in range(2):
+        got = jobs.validate_id_list(spark, folder, ids=ids[::-1] + ids[:3], store=location, out_dir=f"{scratch}/run")
+        assert bag(got.collect()) == want
+    links = spark.read.parquet(f"{scratch}/run/links")
+    stored = t.factura_validacion_duplicados
+    pair = ["factura_id", "factura_validacion_id"]
+    assert links.count() - stored.count() == links.join(stored, pair, "left_anti").select(*pair).distinct().count() > 0
+    with pytest.raises(ValueError):
+        jobs.validate_id_list(spark, folder, ids=[], store=location)
 
 
 def test_csv_reports_keep_awkward_values(spark, scratch):
