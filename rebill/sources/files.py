@@ -23,9 +23,18 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders in ``path``, sorted; none if it does not exist."""
+def _names(spark: SparkSession, path: str, folders: bool) -> list[str]:
     fs, p = fs_path(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(entry.getPath().getName() for entry in fs.listStatus(p) if entry.isDirectory())
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(p) if entry.isDirectory() == folders)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none if it does not exist."""
+    return _names(spark, path, True)
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible files in ``path``, sorted; none if it does not exist."""
+    return [name for name in _names(spark, path, False) if not name.startswith(".")]

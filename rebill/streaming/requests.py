@@ -2,14 +2,14 @@
 
 Every micro-batch appends its requests to a request log, detects hits for
 invoices not detected before (hits depend only on history, never on state),
-and writes a new version of the validation table plus the links that are new.
+and writes the validation rows that change and the links that are new.
 The state of a row after an ordered sequence of requests has a closed form:
 only its last reset matters, and any validate after it (validation is
-idempotent for fixed hits).  So each version is computed from the initial
-table and the whole request log in ``request_id`` order, whatever the order in
-which requests arrived, and a replayed micro-batch rewrites exactly the same
-version.  A batch is acknowledged only after its outputs and a commit marker
-are written.
+idempotent for fixed hits).  So the rows of a batch's invoices are computed
+from their initial rows and all their requests in ``request_id`` order, whatever
+the order in which requests arrived, and a replayed micro-batch writes the same
+rows again.  A batch is acknowledged only after its outputs and a commit marker
+are written, and readers see nothing of it before.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..model import Settings
 from ..operators import detect
 from ..operators import state as st
+from ..operators.claims import request_ids
 from ..plans import validation
 from ..sources.tables import SCHEMAS, Tables
 from ..sources import files
@@ -64,7 +65,6 @@ def final_operations(requests: DataFrame) -> DataFrame:
             F.col("last_validate").isNotNull()
             & (F.col("last_reset").isNull() | (F.col("last_validate") > F.col("last_reset")))
         ).alias("validate"),
-        F.col("last_validate").isNotNull().alias("ever_validated"),
     )
 
 
@@ -86,56 +86,72 @@ class RequestProcessor:
     def __init__(self, spark: SparkSession, t: Tables, settings: Settings, paths: RequestStream, now: dt.datetime):
         self.spark, self.t, self.settings, self.paths, self.now = spark, t, settings, paths, now
 
-    def _log(self, kind: str, batch_id: int) -> DataFrame | None:
+    def _log(self, kind: str, batch_id: int, ids: DataFrame) -> DataFrame | None:
+        """What batches up to ``batch_id`` logged about the invoices ``ids``."""
         path = self.paths.folder(kind)
         if not files.exists(self.spark, path):
             return None
-        return self.spark.read.parquet(path).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        logged = self.spark.read.parquet(path).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        return logged.join(ids, "factura_id", "left_semi")
 
-    def _put(self, df: DataFrame, kind: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.paths.folder(kind)}/batch_id={batch_id}")
+    def _put(self, df: DataFrame, kind: str, batch_id: int) -> DataFrame:
+        path = f"{self.paths.folder(kind)}/batch_id={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         if files.exists(spark, self.paths.marker(batch_id)):
             return
-        self._put(batch.select(*REQUEST_COLUMNS).distinct(), "requests", batch_id)
-        requests = self._log("requests", batch_id)
-        ops = final_operations(requests)
-        asked = ops.where("ever_validated").select("factura_id")
-        detected = self._log("detected", batch_id - 1)
+        arrived = self._put(batch.select(*REQUEST_COLUMNS).distinct(), "requests", batch_id)
+        touched = arrived.select("factura_id").dropna().distinct()
+        asked = request_ids(arrived, "validate")
+        detected = self._log("detected", batch_id - 1, asked)
         new_ids = asked if detected is None else asked.join(detected, "factura_id", "left_anti")
-        if not new_ids.isEmpty():
-            det = validation.detect_invoices(spark, self.t, new_ids, self.settings, write_index=True)
-            self._put(det.hits, "hits", batch_id)
-            self._put(det.pairs, "pairs", batch_id)
-        self._put(new_ids, "detected", batch_id)
-        hits = self._log("hits", batch_id)
-        pairs = self._log("pairs", batch_id)
-        if hits is None:
-            hits = spark.createDataFrame([], "factura_id bigint, pass int, rule int, message string, n bigint, counterparts array<bigint>")
-            pairs = spark.createDataFrame([], "factura_id bigint, pass int, rule int, other bigint")
-        winners = detect.winning_hits(hits, pairs)
-        state = apply_requests(self.t.factura_validaciones, requests, winners, self.now)
-        self._put(state, "state", batch_id)
-        stored = self.t.factura_validacion_duplicados.select("factura_id", "factura_validacion_id")
-        earlier = self._log("links", batch_id - 1)
-        if earlier is not None:
-            stored = stored.unionByName(earlier.select("factura_id", "factura_validacion_id"))
-        fresh = st.new_links(st.found_links(pairs, self.t.factura_validaciones), stored)
+        new_ids = self._put(new_ids, "detected", batch_id)
+        det = validation.detect_invoices(spark, self.t, new_ids, self.settings, write_index=True)
+        self._put(det.hits, "hits", batch_id)
+        pairs = self._put(det.pairs, "pairs", batch_id)
+
+        winners = detect.winning_hits(self._log("hits", batch_id, touched), self._log("pairs", batch_id, touched))
+        initial = spark.read.parquet(self.paths.folder("initial")).join(touched, "factura_id", "left_semi")
+        rows = apply_requests(initial, self._log("requests", batch_id, touched), winners, self.now)
+        current = _state_after(spark, self.paths, batch_id - 1).join(touched, "factura_id", "left_semi")
+        self._put(st.changed_rows(rows, current, self.now), "state", batch_id)
+
+        # An invoice is detected once, so only its own batch can add its links.
+        owners = self.t.factura_validaciones.join(new_ids, "factura_id", "left_semi")
+        fresh = st.new_links(st.found_links(pairs, owners), self.t.factura_validacion_duplicados)
         self._put(st.stamped_links(fresh, self.now), "links", batch_id)
         files.touch(spark, self.paths.marker(batch_id))
 
 
+def _state_after(spark: SparkSession, paths: RequestStream, batch_id: int) -> DataFrame:
+    """The validation table after ``batch_id``: the newest version of each row."""
+    initial = spark.read.parquet(paths.folder("initial"))
+    if batch_id < 0:
+        return initial
+    changes = spark.read.parquet(paths.folder("state")).where(F.col("batch_id") <= batch_id)
+    newest = F.rank().over(Window.partitionBy("id").orderBy(F.desc("batch_id")))
+    versions = initial.withColumn("batch_id", F.lit(-1)).unionByName(changes).withColumn("_place", newest)
+    return versions.where("_place = 1").select(*initial.columns)
+
+
+def last_commit(spark: SparkSession, paths: RequestStream) -> int:
+    """The newest committed micro-batch, -1 before the first.  Batches run one
+    after the other, so every earlier one is committed too."""
+    return max((int(name) for name in files.file_names(spark, paths.folder("commits"))), default=-1)
+
+
 def latest_state(spark: SparkSession, paths: RequestStream) -> DataFrame:
-    """The newest committed version of the validation table."""
-    versions = spark.read.parquet(paths.folder("state"))
-    last = versions.agg(F.max("batch_id")).first()[0]
-    return versions.where(F.col("batch_id") == last).drop("batch_id")
+    """The validation table after the newest committed micro-batch."""
+    return _state_after(spark, paths, last_commit(spark, paths))
 
 
 def appended_links(spark: SparkSession, paths: RequestStream) -> DataFrame:
-    return spark.read.parquet(paths.folder("links")).drop("batch_id")
+    """Links added by committed micro-batches (at least one)."""
+    links = spark.read.parquet(paths.folder("links"))
+    return links.where(F.col("batch_id") <= last_commit(spark, paths)).drop("batch_id")
 
 
 def run_request_stream(
@@ -151,6 +167,8 @@ def run_request_stream(
     """Process every request available under ``source`` (Parquet files of the
     queue) and stop; a later call resumes from the checkpoint."""
     paths = RequestStream(root)
+    if not files.exists(spark, f"{paths.folder('initial')}/_SUCCESS"):
+        t.factura_validaciones.write.mode("overwrite").parquet(paths.folder("initial"))
     reader = spark.readStream.schema(SCHEMAS["solicitudes_validacion"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -99,9 +99,21 @@ def test_request_stream_resumes_after_a_stop(spark, data_dir, scratch):
     deliver(parts[0], source, "a")
     root = f"{scratch}/stream"
     request_stream.run_request_stream(spark, t, source, root, Settings(), NOW)
+    paths = request_stream.RequestStream(root)
+    before = {r.id: r for r in request_stream.latest_state(spark, paths).collect()}
     for i, p in enumerate(parts[1:]):
         deliver(p, source, f"b{i}")
-    request_stream.run_request_stream(spark, t, source, root, Settings(), NOW)
+    later = NOW + dt.timedelta(days=1)
+    request_stream.run_request_stream(spark, t, source, root, Settings(), later)
+    # Only rows that the later requests change get a new time; all others keep theirs.
+    after = {r.id: r for r in request_stream.latest_state(spark, paths).collect()}
+    changed = {i for i, r in after.items() if any(r[c] != before[i][c] for c in state.STATE_COLUMNS)}
+    assert changed and before.keys() == after.keys()
+    assert all(r.updated_at == (later if i in changed else before[i].updated_at) for i, r in after.items())
+    # Without its commit marker a batch is invisible, as after a stop in its midst.
+    os.rename(f"{root}/commits/1", f"{scratch}/marker")
+    assert bag(request_stream.latest_state(spark, paths).collect()) == bag(before.values())
+    os.rename(f"{scratch}/marker", f"{root}/commits/1")
     # Running again with nothing new changes nothing.
     request_stream.run_request_stream(spark, t, source, root, Settings(), NOW)
     resumed = request_stream.latest_state(spark, request_stream.RequestStream(root))
