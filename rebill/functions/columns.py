@@ -55,11 +55,6 @@ def ntz(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def in_window(c: Column, start: dt.datetime, end: dt.datetime) -> Column:
-    """Half-open timestamp window; a null value is excluded."""
-    return (c >= ntz(start)) & (c < ntz(end))
-
-
 def all_not_null(cols: Iterable[str]) -> Column:
     cond = F.lit(True)
     for c in cols:
