@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import json
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -59,6 +60,7 @@ class PairMerges:
             self.first[byte] = vocab[letter]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.pieces |= {i: token.encode() for token, i in self.added.items()}
+        self.added_pattern = re.compile(f"({'|'.join(map(re.escape, self.added))})") if self.added else None
 
     def _leaves(self, ids: np.ndarray, rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank and place of the pairs at ``left`` and ``right``, as one number."""
@@ -125,10 +127,12 @@ class PairMerges:
 
     def parts(self, text: str) -> list[str]:
         """Words of ``text``; an added token in the text is a part as it is."""
-        if not any(token in text for token in self.added):
+        if not self.added_pattern:
             return words_with_blanks(text)
-        at, token = min((text.find(t), t) for t in self.added if t in text)
-        return [*words_with_blanks(text[:at]), token, *self.parts(text[at + len(token) :])]
+        out = []
+        for i, part in enumerate(self.added_pattern.split(text)):
+            out += [part] if i % 2 else words_with_blanks(part)
+        return out
 
 
 class Coder:

@@ -39,6 +39,12 @@ def test_ids_and_texts_equal_the_librarys(docs, byte_file):
         assert coder.decode(ids) == decode(encode(text))
 
 
+def test_a_text_with_thousands_of_added_tokens(byte_file):
+    text = "stop <|endoftext|>" * 3000
+    ids = bpe.Coder(bpe.PairMerges(byte_file)).encode([text])[0]
+    assert np.frombuffer(ids, "<u4").tolist() == library(byte_file)[0](text)
+
+
 def test_encoded_documents_decode_to_their_texts(docs, byte_file):
     encoded = bpe.encode_documents(docs, byte_file).select("text", "n_tokens", "ids", bpe.decoder(byte_file)("ids").alias("back"))
     for row in encoded.collect():
