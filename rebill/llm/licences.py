@@ -118,16 +118,16 @@ class LicenceModel:
 
     def scan(self, text: str) -> Iterator[tuple[int, int, str, float, float]]:
         """Start and end, family, probability and similarity of each notice."""
-        paragraphs = text.encode().split(b"\n")
-        for i, paragraph in enumerate(paragraphs):
-            words = words_of(paragraph)
+        end = -1
+        for paragraph in text.split("\n"):
+            start, end = end + 1, end + 1 + len(paragraph)
+            words = words_of(paragraph.encode())
             # Without any pair of a notice, no notice can be similar.
             if not any(map(self.rows.__contains__, zip(words, words[1:]))):
                 continue
             family, probability = self.predict(words)
             if family != UNKNOWN and (similarity := self.similarity(family, words)) >= MIN_SIMILARITY:
-                start = len(b"\n".join(paragraphs[:i]).decode()) + (i > 0)
-                yield start, start + len(paragraph.decode()), family, probability, similarity
+                yield start, end, family, probability, similarity
 
 
 def _varied(notice: list[bytes], fill: list[bytes], random: np.random.Generator) -> list[bytes]:

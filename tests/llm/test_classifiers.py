@@ -37,5 +37,8 @@ def test_licence_notices(spark, docs, no_docs):
     got = licences.scan_licences(rows, licences.train(rows)).collect()
     assert {(r.doc_id, r.licence) for r in got} == {(0, "Apache-2.0"), (1, "GPL"), (3, "MIT"), (4, "CC-BY-NC")}
     assert {texts[r.doc_id][r.start : r.end].split()[0] for r in got} == {"Licensed", "This", "Released", "Photos"}
+    many = "Released under the MIT License\nété\n" * 3
+    places = [many[start:end] for start, end, *_ in licences.train(rows).scan(many)]
+    assert places == ["Released under the MIT License"] * 3
     model = licences.train(docs)
     assert licences.scan_licences(docs, model).count() == licences.scan_licences(no_docs, licences.train(no_docs)).count() == 0
