@@ -109,9 +109,10 @@ def with_rule_key(frame: DataFrame, rules: Iterable[Rule] = RULES, drop_incomple
 class HistoryIndex:
     """History aggregated per step key.
 
-    ``invoices``: rows per (step key, invoice id), null ids included.
-    ``counts``: per step key, ``n`` = rows with a non-null invoice id, and the
-    smallest and largest such id (``first_id``, ``last_id``).
+    ``invoices``: rows per (step key, invoice id).  Rows without an id never
+    count and are left out.
+    ``counts``: per step key, ``n`` = its rows, and the smallest and largest
+    invoice id (``first_id``, ``last_id``).
     """
 
     invoices: DataFrame
@@ -123,17 +124,14 @@ def history_index(history: DataFrame, keep=None) -> HistoryIndex:
     key before the shuffle, so a placeholder patient costs one row per task.
     ``keep`` (a function of a DataFrame) may materialise the per-invoice
     aggregate, which both the verdicts and the counterpart pairs read."""
-    invoices = history.groupBy(*MATCH_KEY, "factura_id").agg(F.count(F.lit(1)).alias("rows"))
+    known = history.where(F.col("factura_id").isNotNull())
+    invoices = known.groupBy(*MATCH_KEY, "factura_id").agg(F.count(F.lit(1)).alias("rows"))
     if keep is not None:
         invoices = keep(invoices)
-    counts = (
-        invoices.where(F.col("factura_id").isNotNull())
-        .groupBy(*MATCH_KEY)
-        .agg(
-            F.sum("rows").cast("bigint").alias("n"),
-            F.min("factura_id").alias("first_id"),
-            F.max("factura_id").alias("last_id"),
-        )
+    counts = invoices.groupBy(*MATCH_KEY).agg(
+        F.sum("rows").cast("bigint").alias("n"),
+        F.min("factura_id").alias("first_id"),
+        F.max("factura_id").alias("last_id"),
     )
     return HistoryIndex(invoices, counts)
 
@@ -191,9 +189,8 @@ def match(candidates: DataFrame, index: HistoryIndex) -> Matches:
     cand = candidates.select(*RULE_KEY, *[c for c in candidates.columns if c not in MATCH_KEY])
     rows = cand.join(index.counts.where(F.col("n") > 1), list(RULE_KEY), "inner")
     hit_keys = rows.select(*MATCH_KEY, F.col("factura_id").alias("cand")).distinct()
-    others = index.invoices.where(F.col("factura_id").isNotNull()).select(
-        *MATCH_KEY, F.col("factura_id").alias("other")
-    )
+    # Reading ``rows`` keeps this aggregate equal to that of the counts, so Spark runs both once.
+    others = index.invoices.where(F.col("rows") > 0).select(*MATCH_KEY, F.col("factura_id").alias("other"))
     pairs = (
         hit_keys.join(others, list(MATCH_KEY), "inner")
         .where(F.col("cand") != F.col("other"))
@@ -210,50 +207,43 @@ def match(candidates: DataFrame, index: HistoryIndex) -> Matches:
 
 def step_hits(matches: Matches, passes: Sequence[Pass] = PASSES, with_message: bool = True) -> DataFrame:
     """One row per (factura_id, pass, rule) with a hit: the greatest message
-    of its hitting rows, the largest group size and the sorted counterparts."""
+    of its hitting rows and the largest group size."""
     rows = matches.rows
     aggs = [F.max("n").alias("n")]
     if with_message:
         rows = rows.withColumn("message", hit_message(source_of_pass_sql(passes)))
         aggs.insert(0, F.max("message").alias("message"))
-    hits = rows.groupBy("factura_id", "pass", "rule").agg(*aggs)
-    counterparts = matches.pairs.groupBy("factura_id", "pass", "rule").agg(sorted_ids("other").alias("counterparts"))
-    return hits.join(counterparts, ["factura_id", "pass", "rule"], "left").withColumn(
+    return rows.groupBy("factura_id", "pass", "rule").agg(*aggs)
+
+
+def _with_counterparts(hits: DataFrame, pairs: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Adds the distinct counterpart ids of each row of ``hits``, ascending."""
+    counterparts = pairs.groupBy(*key).agg(sorted_ids("other").alias("counterparts"))
+    return hits.join(counterparts, list(key), "left").withColumn(
         "counterparts", F.coalesce("counterparts", F.array().cast("array<bigint>"))
     )
 
 
-def verdicts(matches: Matches, passes: Sequence[Pass] = PASSES) -> DataFrame:
-    """The winning hit of each invoice (pass, rule and message) without its
-    counterparts, straight from the hitting rows."""
-    message = hit_message(source_of_pass_sql(passes)).alias("message")
-    last = matches.rows.select("factura_id", F.struct("pass", "rule", message).alias("w")).groupBy("factura_id")
-    return last.agg(F.max("w").alias("w")).select("factura_id", "w.pass", "w.rule", "w.message")
+def with_step_counterparts(hits: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Step hits with the counterparts found in their own step."""
+    return _with_counterparts(hits, pairs, ("factura_id", "pass", "rule"))
 
 
-def invoice_counterparts(pairs: DataFrame) -> DataFrame:
-    """Distinct counterpart ids of each invoice over all its hits, ascending."""
-    return pairs.groupBy("factura_id").agg(sorted_ids("other").alias("counterparts"))
+def with_all_counterparts(verdicts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Verdicts with the counterparts of all hits of their invoice."""
+    return _with_counterparts(verdicts, pairs, ("factura_id",))
 
 
-def winning_hits(hits: DataFrame, pairs: DataFrame) -> DataFrame:
+def verdicts(hits: DataFrame) -> DataFrame:
     """The last hit of each invoice in (pass, rule) order decides its verdict;
-    flags follow that hit's source; counterparts come from all hits."""
+    flags follow that hit's source.  No counterparts are needed for it."""
+    source = source_of_pass()
     last = hits.groupBy("factura_id").agg(
         F.max(F.struct("pass", "rule", "message")).alias("w"),
         F.count(F.lit(1)).alias("hits"),
     )
-    source = source_of_pass()
     return (
-        last.select(
-            "factura_id",
-            F.col("w.pass").alias("pass"),
-            F.col("w.rule").alias("rule"),
-            F.col("w.message").alias("message"),
-            "hits",
-        )
+        last.select("factura_id", "w.pass", "w.rule", "w.message", "hits")
         .withColumn("flag_core", F.when(source == CORE, 1).otherwise(0).cast("int"))
         .withColumn("flag_ledger", F.when(source == LEDGER, 1).otherwise(0).cast("int"))
-        .join(invoice_counterparts(pairs), "factura_id", "left")
-        .withColumn("counterparts", F.coalesce("counterparts", F.array().cast("array<bigint>")))
     )

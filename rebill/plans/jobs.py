@@ -183,7 +183,7 @@ def detection(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT
 
 def all_step_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hit of the requested invoices over all passes and rules."""
-    return detection(spark, tables_dir).hits.select("factura_id", "pass", "rule", "message", "n", "counterparts")
+    return detection(spark, tables_dir).hits_with_counterparts
 
 
 def hit_messages(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -207,8 +207,8 @@ def winning_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def self_duplicate_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices flagged only by their own repeated lines: no link will be stored."""
-    w = detection(spark, tables_dir).winners
-    return w.where(F.size("counterparts") == 0).select("factura_id", "pass", "rule", "hits")
+    found = detection(spark, tables_dir)
+    return found.verdicts.join(found.pairs, "factura_id", "left_anti").select("factura_id", "pass", "rule", "hits")
 
 
 def step_hit_counts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -230,7 +230,7 @@ def _invoice_amounts(t: Tables) -> DataFrame:
 def winning_step_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices decided by each step and their billed amount (each invoice once)."""
     t = tables(spark, tables_dir)
-    w = validation.detect_invoices(spark, t, claims.requested_ids(t), DEFAULT).winners
+    w = validation.detect_invoices(spark, t, claims.requested_ids(t), DEFAULT).verdicts
     return (
         w.join(_invoice_amounts(t), "factura_id", "left")
         .groupBy("pass", "rule")
@@ -241,7 +241,7 @@ def winning_step_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def provider_duplicate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per provider, the requested invoices found duplicate and their amount."""
     t = tables(spark, tables_dir)
-    w = validation.detect_invoices(spark, t, claims.requested_ids(t), DEFAULT).winners.select("factura_id")
+    w = validation.detect_invoices(spark, t, claims.requested_ids(t), DEFAULT).verdicts.select("factura_id")
     return (
         audits.invoice_providers(t)
         .join(w, "factura_id", "left_semi")
@@ -258,7 +258,7 @@ def request_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per queued request: distinct invoices, those with a validation row and,
     for validate requests, those found duplicate."""
     t = tables(spark, tables_dir)
-    hit = validation.detect_invoices(spark, t, claims.requested_ids(t), DEFAULT).winners.select(
+    hit = validation.detect_invoices(spark, t, claims.requested_ids(t), DEFAULT).verdicts.select(
         "factura_id", F.lit(True).alias("_hit")
     )
     with_row = t.factura_validaciones.select("factura_id").distinct().withColumn("_row", F.lit(True))
@@ -306,7 +306,7 @@ def mark_duplicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation table after in-process marking and recording winning hits."""
     t = tables(spark, tables_dir)
     ids = claims.requested_ids(t)
-    w = validation.detect_invoices(spark, t, ids, DEFAULT).winners
+    w = validation.detect_invoices(spark, t, ids, DEFAULT).verdicts
     s = state.transition(t.factura_validaciones, _now(), requested=ids, winners=w, mark_unique=False)
     return state.state_view(s)
 
@@ -315,7 +315,7 @@ def mark_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final validation table of one run (without writing it)."""
     t = tables(spark, tables_dir)
     ids = claims.requested_ids(t)
-    w = validation.detect_invoices(spark, t, ids, DEFAULT).winners
+    w = validation.detect_invoices(spark, t, ids, DEFAULT).verdicts
     return state.state_view(state.transition(t.factura_validaciones, _now(), requested=ids, winners=w))
 
 
@@ -641,7 +641,7 @@ def duplicate_risk_labels(spark: SparkSession, t: Tables, settings: Settings = D
     """Invoices that already carry a verdict, labelled 1 if validating them on
     the current data finds a duplicate, else 0."""
     validated = risk.verdict_labels(t.factura_validaciones).select("factura_id")
-    hits = validation.detect_invoices(spark, t, validated, settings).winners.select(
+    hits = validation.detect_invoices(spark, t, validated, settings).verdicts.select(
         "factura_id", F.lit(1.0).alias("_hit")
     )
     return validated.join(hits, "factura_id", "left").select(
@@ -690,10 +690,9 @@ def duplicate_report_stream(spark: SparkSession, tables_dir: str, root: str | No
     """The duplicate report kept current while the batch arrives as a stream."""
     t = tables(spark, tables_dir)
     history = claims.ledger_extract(t.liquidacion, settings.years)
-    folder = report_stream.run_report_stream(
-        spark, tables_dir, history, root or run_folder(spark, "report-stream"), file_glob="atenciones_lote.parquet"
-    )
-    return report_stream.current_report(spark, folder)
+    root = root or run_folder(spark, "report-stream")
+    report_stream.run_report_stream(spark, tables_dir, history, root, file_glob="atenciones_lote.parquet")
+    return report_stream.current_report(spark, root)
 
 
 def validate_request_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -740,7 +739,7 @@ def verdict_drift_audit(spark: SparkSession, tables_dir: str, settings: Settings
     decided = findings.decided_rows(t.factura_validaciones)
     lines = materialize(validation.candidate_lines(t, decided.select("factura_id").distinct()), "candidates")
     _, m = validation.detect_for_lines(spark, t, lines, settings)
-    return findings.verdict_drift(decided, detect.verdicts(m, settings.passes))
+    return findings.verdict_drift(decided, detect.verdicts(detect.step_hits(m, settings.passes)))
 
 
 def rebilling_cases(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -11,5 +11,5 @@ SELECT p.ruc_proveedor, l.codigo_iafa, count(*) AS late_invoices, CAST(sum(x.mon
        CAST(max(x.delay) AS INTEGER) AS max_delay_days
 FROM late x
 JOIN (SELECT DISTINCT factura_id, ruc_proveedor FROM factura_proveedor WHERE ruc_proveedor IS NOT NULL) p ON p.factura_id = x.factura_id
-JOIN (SELECT DISTINCT factura_id, codigo_iafa FROM liqtempo WHERE codigo_iafa IS NOT NULL AND fecha >= DATE '2000-01-01') l ON l.factura_id = x.factura_id
+JOIN (SELECT DISTINCT factura_id, codigo_iafa FROM liqtempo WHERE codigo_iafa IS NOT NULL) l ON l.factura_id = x.factura_id
 GROUP BY p.ruc_proveedor, l.codigo_iafa

@@ -102,11 +102,29 @@ def candidate_keys(candidates: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Detection:
-    """Outcome of detection for a set of candidate invoices."""
+    """Outcome of detection for a set of candidate invoices.
 
-    hits: DataFrame  # one row per (factura_id, pass, rule) with a hit
-    pairs: DataFrame  # (factura_id, pass, rule, other)
-    winners: DataFrame  # one row per hit invoice
+    ``hits``: one row per (factura_id, pass, rule) with a hit.
+    ``pairs``: (factura_id, pass, rule, other).
+    ``verdicts``: one row per hit invoice.
+    Arrays of counterparts are added only where they are asked for.
+    """
+
+    hits: DataFrame
+    pairs: DataFrame
+
+    @property
+    def verdicts(self) -> DataFrame:
+        return detect.verdicts(self.hits)
+
+    @property
+    def hits_with_counterparts(self) -> DataFrame:
+        return detect.with_step_counterparts(self.hits, self.pairs)
+
+    @property
+    def winners(self) -> DataFrame:
+        """Verdicts with the counterparts of all hits."""
+        return detect.with_all_counterparts(self.verdicts, self.pairs)
 
 
 def candidate_lines(t: Tables, ids: DataFrame) -> DataFrame:
@@ -147,14 +165,12 @@ def detect_invoices(
     snapshots: DataFrame | None = None,
     write_index: bool = False,
 ) -> Detection:
-    """All hits, counterpart pairs and winning hits of the given invoices.
+    """All hits and counterpart pairs of the given invoices.
     Set ``write_index`` when hits and pairs will be written separately."""
     # Candidate lines are read twice (key filter and matching): write them once, which also cuts the lineage of the request.
     lines = materialize(candidate_lines(t, ids), "candidates")
     _, m = detect_for_lines(spark, t, lines, settings, snapshots, write_index=write_index)
-    hits = detect.step_hits(m, settings.passes)
-    winners = detect.winning_hits(hits, m.pairs)
-    return Detection(hits, m.pairs, winners)
+    return Detection(detect.step_hits(m, settings.passes), m.pairs)
 
 
 def rule_hits(spark: SparkSession, t: Tables, ids: DataFrame, rule, settings: Settings) -> DataFrame:
@@ -163,7 +179,8 @@ def rule_hits(spark: SparkSession, t: Tables, ids: DataFrame, rule, settings: Se
     live = replace(settings, passes=tuple(p for p in settings.passes if p.history == LIVE), rules=(rule,))
     lines = materialize(candidate_lines(t, ids), "candidates")
     _, m = detect_for_lines(spark, t, lines, live)
-    return detect.step_hits(m, live.passes, with_message=False).select("factura_id", "n", "counterparts")
+    hits = detect.step_hits(m, live.passes, with_message=False)
+    return detect.with_step_counterparts(hits, m.pairs).select("factura_id", "n", "counterparts")
 
 
 def audit_hits(spark: SparkSession, t: Tables, settings: Settings) -> DataFrame:
@@ -171,7 +188,7 @@ def audit_hits(spark: SparkSession, t: Tables, settings: Settings) -> DataFrame:
     tested with each rule against the selected passes; one row per
     (factura_id, pass, rule) with n and counterparts."""
     _, m = detect_for_lines(spark, t, claims.core_lines_with_orders(t), settings, restrict=False)
-    return detect.step_hits(m, settings.passes, with_message=False)
+    return detect.with_step_counterparts(detect.step_hits(m, settings.passes, with_message=False), m.pairs)
 
 
 def pass_subset(settings: Settings, numbers: Sequence[int]) -> Settings:
@@ -187,7 +204,6 @@ class ValidationRun:
     links: DataFrame
     hits: DataFrame
     pairs: DataFrame
-    winners: DataFrame
     skipped_passes: tuple[int, ...] = ()
 
 
@@ -250,10 +266,9 @@ def run_validation(
         hits = _write_read(det.hits, f"{out_dir}/hits")
         pairs = _write_read(det.pairs, f"{out_dir}/pairs")
     else:
-        hits = spark.createDataFrame([], "factura_id bigint, pass int, rule int, message string, n bigint, counterparts array<bigint>")
+        hits = spark.createDataFrame([], "factura_id bigint, pass int, rule int, message string, n bigint")
         pairs = spark.createDataFrame([], "factura_id bigint, pass int, rule int, other bigint")
-    winners = detect.winning_hits(hits, pairs)
-    new_state = st.transition(t.factura_validaciones, now, requested=ids, winners=winners)
+    new_state = st.transition(t.factura_validaciones, now, requested=ids, winners=detect.verdicts(hits))
     state = _write_read(new_state, f"{out_dir}/state")
     found = st.found_links(pairs, t.factura_validaciones)
     # The link table starts as the stored links; a repeated run finds its own links there.
@@ -262,4 +277,4 @@ def run_validation(
     fresh = st.stamped_links(st.new_links(found, spark.read.parquet(links_path)), now)
     appended = _write_read(fresh, f"{out_dir}/new_links")
     appended.write.mode("append").parquet(links_path)
-    return ValidationRun(state, appended, hits, pairs, winners, skipped_passes)
+    return ValidationRun(state, appended, hits, pairs, skipped_passes)

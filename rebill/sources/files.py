@@ -38,3 +38,9 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 def file_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the visible files in ``path``, sorted; none if it does not exist."""
     return [name for name in _names(spark, path, False) if not name.startswith(".")]
+
+
+def last_commit(spark: SparkSession, path: str) -> int:
+    """The newest micro-batch with a marker in ``path``, -1 before the first.
+    Batches run one after the other, so every earlier one is committed too."""
+    return max((int(name) for name in file_names(spark, path)), default=-1)

@@ -3,8 +3,9 @@
 Per-key batch counts live in the streaming state store (checkpointed with the
 stream's progress), so a restart resumes without counting a row twice.  The
 history side does not change: its counts per key are written once when the
-stream starts, and every micro-batch joins the keys it changed against them
-and writes a new version of the report.
+stream starts.  Every micro-batch joins the keys it changed against them and
+writes those keys alone.  Counts only grow, so the report is the largest count
+of each key over the committed micro-batches.
 """
 
 from __future__ import annotations
@@ -21,39 +22,21 @@ from ..sources import files
 
 
 class ReportProcessor:
-    """``foreachBatch`` function: merge the keys changed by one micro-batch
-    into the previous report version."""
+    """``foreachBatch`` function: write the reported keys that one micro-batch
+    changed, then mark the batch committed."""
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], history_counts: str):
         self.spark, self.root, self.key, self.history_counts = spark, root, list(key), history_counts
 
-    def _version(self, batch_id: int) -> str:
-        return f"{self.root}/report/batch_id={batch_id}"
-
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        spark = self.spark
         marker = f"{self.root}/commits/{batch_id}"
-        if files.exists(spark, marker):
+        if files.exists(self.spark, marker):
             return
-        key = self.key
-        # The micro-batch is read twice below; persisting it keeps the
-        # stateful aggregation from running a second time.
-        changed = changed.persist()
-        history = spark.read.parquet(self.history_counts).withColumnRenamed("count", "_history")
-        updated = (
-            changed.join(history, key, "left")
-            .select(*key, (F.col("_batch") + F.coalesce("_history", F.lit(0))).cast("bigint").alias("count"))
-        )
-        previous = None
-        if files.exists(spark, f"{self.root}/report"):
-            versions = spark.read.parquet(f"{self.root}/report").where(F.col("batch_id") < batch_id)
-            last = versions.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                previous = versions.where(F.col("batch_id") == last).drop("batch_id")
-        report = updated if previous is None else previous.join(changed.select(*key), key, "left_anti").unionByName(updated)
-        report.where(F.col("count") > 1).write.mode("overwrite").parquet(self._version(batch_id))
-        changed.unpersist()
-        files.touch(spark, marker)
+        history = self.spark.read.parquet(self.history_counts).withColumnRenamed("count", "_history")
+        count = (F.col("_batch") + F.coalesce("_history", F.lit(0))).cast("bigint").alias("count")
+        updated = changed.join(history, self.key, "left").select(*self.key, count).where(F.col("count") > 1)
+        updated.write.mode("overwrite").parquet(f"{self.root}/report/batch_id={batch_id}")
+        files.touch(self.spark, marker)
 
 
 def run_report_stream(
@@ -64,9 +47,9 @@ def run_report_stream(
     key: Sequence[str] = REPORT_KEY,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
-) -> str:
+) -> None:
     """Process every batch file available under ``source`` and stop.
-    Returns the folder of report versions."""
+    ``current_report`` reads the report from ``root``."""
     key = list(key)
     history_counts = f"{root}/history_counts"
     if not files.exists(spark, f"{history_counts}/_SUCCESS"):
@@ -90,11 +73,10 @@ def run_report_stream(
         .start()
     )
     query.awaitTermination()
-    return f"{root}/report"
 
 
-def current_report(spark: SparkSession, report_folder: str) -> DataFrame:
-    """The newest report version."""
-    versions = spark.read.parquet(report_folder)
-    last = versions.agg(F.max("batch_id")).first()[0]
-    return versions.where(F.col("batch_id") == last).drop("batch_id")
+def current_report(spark: SparkSession, root: str, key: Sequence[str] = REPORT_KEY) -> DataFrame:
+    """The report after the newest committed micro-batch (at least one)."""
+    changes = spark.read.parquet(f"{root}/report")
+    committed = changes.where(F.col("batch_id") <= files.last_commit(spark, f"{root}/commits"))
+    return committed.groupBy(*key).agg(F.max("count").alias("count"))

@@ -113,7 +113,7 @@ class RequestProcessor:
         self._put(det.hits, "hits", batch_id)
         pairs = self._put(det.pairs, "pairs", batch_id)
 
-        winners = detect.winning_hits(self._log("hits", batch_id, touched), self._log("pairs", batch_id, touched))
+        winners = detect.verdicts(self._log("hits", batch_id, touched))
         initial = spark.read.parquet(self.paths.folder("initial")).join(touched, "factura_id", "left_semi")
         rows = apply_requests(initial, self._log("requests", batch_id, touched), winners, self.now)
         current = _state_after(spark, self.paths, batch_id - 1).join(touched, "factura_id", "left_semi")
@@ -138,9 +138,8 @@ def _state_after(spark: SparkSession, paths: RequestStream, batch_id: int) -> Da
 
 
 def last_commit(spark: SparkSession, paths: RequestStream) -> int:
-    """The newest committed micro-batch, -1 before the first.  Batches run one
-    after the other, so every earlier one is committed too."""
-    return max((int(name) for name in files.file_names(spark, paths.folder("commits"))), default=-1)
+    """The newest committed micro-batch, -1 before the first."""
+    return files.last_commit(spark, paths.folder("commits"))
 
 
 def latest_state(spark: SparkSession, paths: RequestStream) -> DataFrame:

@@ -64,7 +64,7 @@ def test_rows_are_counted_not_invoices(spark):
     # One line with two identical authorisation rows: rules 1-3 see two rows
     # of the same invoice, rule 4 (no authorisation join) sees one.
     w = world([claim(1)], extra_auth=[auth(10)])
-    hits = detection(spark, make_tables(spark, **w), 1, settings=Settings(passes=SETTINGS.passes[:1])).hits
+    hits = detection(spark, make_tables(spark, **w), 1, settings=Settings(passes=SETTINGS.passes[:1])).hits_with_counterparts
     got = {(r.rule, r.n, tuple(r.counterparts)) for r in hits.collect()}
     assert got == {(1, 2, ()), (2, 2, ()), (3, 2, ())}
 

@@ -125,7 +125,7 @@ def test_plan_equals_sequential_reading(spark, case):
     t = make_tables(spark, **w)
     ids = spark.createDataFrame([(i,) for i in requested], "factura_id bigint")
     det = validation.detect_invoices(spark, t, ids, S)
-    got = {(r.factura_id, r["pass"], r.rule): (r.n, list(r.counterparts)) for r in det.hits.collect()}
+    got = {(r.factura_id, r["pass"], r.rule): (r.n, list(r.counterparts)) for r in det.hits_with_counterparts.collect()}
     assert got == sequential_hits(w, set(requested))
 
 

@@ -1,6 +1,9 @@
 """Physical-plan checks: no Python in the hot path, no cartesian products,
 date filters pushed to the Parquet scans."""
 
+import re
+from collections import Counter
+
 import pytest
 
 from rebill.plans import jobs
@@ -37,3 +40,16 @@ def test_history_filters_reach_the_scans(spark, data_dir):
 def test_extract_reads_only_needed_columns(spark, data_dir):
     text = plan_text(jobs.ledger_extract(spark, f"{data_dir}/sf0.001").select("factura_id"))
     assert "ReadSchema: struct<core_factura_id:bigint,proceso:date,frecuencia:int>" in text
+
+
+def test_each_table_is_scanned_once_without_broadcasts(spark, data_dir):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(key, "-1")
+    try:
+        hits = jobs.all_step_hits(spark, f"{data_dir}/sf0.001")
+        hits.collect()  # equal exchanges are found while the query runs
+        final = plan_text(hits).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset(key)
+    scans = Counter(re.findall(r"FileScan parquet.*?/(\w+)\.parquet", final))
+    assert scans["liquidacion"] == scans["liqtempo"] == scans["factura"] == 1

@@ -136,7 +136,14 @@ def test_report_stream_equals_batch_report(spark, data_dir, scratch):
     report_stream.run_report_stream(spark, source, history, root, max_files_per_trigger=1)
     for i, p in enumerate(parts[2:]):
         deliver(p, source, f"g{i}")
-    folder_out = report_stream.run_report_stream(spark, source, history, root, max_files_per_trigger=1)
-    got = report_stream.current_report(spark, folder_out)
+    before = bag(report_stream.current_report(spark, root).collect())
+    report_stream.run_report_stream(spark, source, history, root, max_files_per_trigger=1)
+    got = report_stream.current_report(spark, root)
     want = reports.duplicate_report(t.atenciones_lote, history)
     assert bag(got.collect()) == bag(want.collect())
+    # A micro-batch writes the keys that it changes, and none is seen before its marker exists.
+    last = spark.read.parquet(f"{root}/report/batch_id=4")
+    assert last.count() <= spark.read.parquet(parts[4]).count()
+    for n in (2, 3, 4):
+        os.rename(f"{root}/commits/{n}", f"{scratch}/marker-{n}")
+    assert bag(report_stream.current_report(spark, root).collect()) == before
