@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import sorted_ids, sql_in
+from ..functions.columns import all_not_null, sorted_ids, sql_in
 from ..functions.messages import hit_message
 from ..model import BASE_KEY, CORE, ELIGIBLE_STATES, EXTRA_KEY_COLUMNS, LEDGER, PASSES, RULES, Pass, Rule
 
@@ -124,7 +124,8 @@ def history_index(history: DataFrame, keep=None) -> HistoryIndex:
     key before the shuffle, so a placeholder patient costs one row per task.
     ``keep`` (a function of a DataFrame) may materialise the per-invoice
     aggregate, which both the verdicts and the counterpart pairs read."""
-    known = history.where(F.col("factura_id").isNotNull())
+    # Joins on pass and rule would add these conditions to one use of the aggregate only.
+    known = history.where(all_not_null(("factura_id", *STEP)))
     invoices = known.groupBy(*MATCH_KEY, "factura_id").agg(F.count(F.lit(1)).alias("rows"))
     if keep is not None:
         invoices = keep(invoices)

@@ -42,11 +42,12 @@ def test_extract_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<core_factura_id:bigint,proceso:date,frecuencia:int>" in text
 
 
-def test_each_table_is_scanned_once_without_broadcasts(spark, data_dir):
+@pytest.mark.parametrize("name", ["all_step_hits", "cross_source_matches"])
+def test_each_table_is_scanned_once_without_broadcasts(spark, data_dir, name):
     key = "spark.sql.autoBroadcastJoinThreshold"
     spark.conf.set(key, "-1")
     try:
-        hits = jobs.all_step_hits(spark, f"{data_dir}/sf0.001")
+        hits = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
         hits.collect()  # equal exchanges are found while the query runs
         final = plan_text(hits).split("== Initial Plan ==")[0]
     finally:
