@@ -6,12 +6,16 @@ learns from varied copies of the notices below and from paragraphs of the
 corpus itself.  Its probabilities are calibrated on copies it hasn't seen.  A
 predicted family counts only if the paragraph also holds most of one of that
 family's notices, word pair by word pair.
+
+A line is a paragraph by itself.  A notice may also be wrapped over lines, so
+the end of a line is read on into the lines after it, up to a blank one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -103,6 +107,7 @@ class LicenceModel:
     weights: np.ndarray
     heat: float
     pairs: dict[str, list[frozenset[Gram]]]
+    reach: int  # words on each side of a line break that a wrapped notice may take
 
     def predict(self, words: list[bytes]) -> tuple[str, float]:
         known = [self.rows[g] for g in grams(words) if g in self.rows]
@@ -116,18 +121,69 @@ class LicenceModel:
         found = set(zip(words, words[1:]))
         return max(len(pairs & found) / len(pairs) for pairs in self.pairs[family])
 
+    def match(self, words: list[bytes]) -> tuple[str, float, float] | None:
+        """Family, probability and similarity of the notice in ``words``."""
+        # Without any pair of a notice, no notice can be similar.
+        if not any(map(self.rows.__contains__, zip(words, words[1:]))):
+            return None
+        family, probability = self.predict(words)
+        if family == UNKNOWN or (similarity := self.similarity(family, words)) < MIN_SIMILARITY:
+            return None
+        return family, probability, similarity
+
+    def used(self, family: str, words: list[bytes]) -> int:
+        """How many of ``words`` it takes to hold the family's notice."""
+        ends = []
+        for pairs in self.pairs[family]:
+            missing, end = set(pairs), 0
+            for i, pair in enumerate(zip(words, words[1:])):
+                if pair in missing:
+                    missing.remove(pair)
+                    end = i + 2
+            ends.append((len(missing) / len(pairs), end))
+        return min(ends)[1]
+
+    def wrapped(self, first: list[bytes], lines: list[list[bytes]], at: int) -> tuple[int, int, tuple[str, float, float]] | None:
+        """The notice that begins in ``first`` and ends in one of ``lines`` from
+        ``at`` on: that line, how many of its words belong to it, and the match."""
+        first, after = first[-self.reach :], []
+        # A notice that runs on holds the last words before the line break.
+        edge = [*first[-2:], *(lines[at][:1] if at < len(lines) else [])]
+        edge = self.rows.keys() & set(zip(edge, edge[1:])) if first else None
+        if not edge:
+            return None
+        best = None
+        while at < len(lines) and lines[at] and len(after) < self.reach:
+            before = len(first) + len(after)
+            after += lines[at][: self.reach - len(after)]
+            found = self.match(first + after)
+            if best and not (found and found[0] == best[2][0] and found[2] > best[2][2]):
+                break  # the line adds nothing to the notice
+            if found:
+                # If the later lines hold it alone, it doesn't begin here.
+                if not best and (self.similarity(found[0], after) >= MIN_SIMILARITY or not any(p & edge for p in self.pairs[found[0]])):
+                    return None
+                best = at, self.used(found[0], first + after) - before, found
+            at += 1
+        return best
+
     def scan(self, text: str) -> Iterator[tuple[int, int, str, float, float]]:
         """Start and end, family, probability and similarity of each notice."""
-        end = -1
-        for paragraph in text.split("\n"):
-            start, end = end + 1, end + 1 + len(paragraph)
-            words = words_of(paragraph.encode())
-            # Without any pair of a notice, no notice can be similar.
-            if not any(map(self.rows.__contains__, zip(words, words[1:]))):
+        paragraphs = text.split("\n")
+        lines = [words_of(paragraph.encode()) for paragraph in paragraphs]
+        ends = [*accumulate(len(paragraph) + 1 for paragraph in paragraphs)]
+        last, taken = -1, 0  # words at the beginning of line ``last`` that belong to a notice before
+        for i, line in enumerate(lines):
+            if i < last:
                 continue
-            family, probability = self.predict(words)
-            if family != UNKNOWN and (similarity := self.similarity(family, words)) >= MIN_SIMILARITY:
-                yield start, end, family, probability, similarity
+            start = ends[i] - 1 - len(paragraphs[i])
+            words = line[taken:] if i == last else line
+            if found := self.match(words):
+                yield start, ends[i] - 1, *found
+                words = words[self.used(found[0], words) :]
+            if run_on := self.wrapped(words, lines, i + 1):
+                last, taken, found = run_on
+                yield start, ends[last] - 1, *found
 
 
 def _varied(notice: list[bytes], fill: list[bytes], random: np.random.Generator) -> list[bytes]:
@@ -145,6 +201,21 @@ def _features(rows: dict[Gram, int], texts: list[list[bytes]]) -> np.ndarray:
     return x
 
 
+def _ordinary(lines: list[list[bytes]], notices: list[frozenset[Gram]]) -> Iterator[list[bytes]]:
+    """The lines that are no part of a notice; as background, notices would
+    teach that they are ordinary text."""
+    known = frozenset().union(*notices)
+    for i, words in enumerate(lines):
+        own = known.intersection(zip(words, words[1:]))
+        if own:
+            around = [w for line in lines[max(i - 1, 0) : i + 2] for w in line]
+            near = known.intersection(zip(around, around[1:]))
+            if any(p & own and len(p & near) >= len(p) / 2 for p in notices):
+                continue
+        if words:
+            yield words
+
+
 def fit(background: list[str]) -> LicenceModel:
     """Learn from the notices and from the paragraphs of ``background``."""
     random = np.random.default_rng(0)
@@ -152,9 +223,7 @@ def fit(background: list[str]) -> LicenceModel:
     notices = {family: [words_of(n.encode()) for n in texts] for family, texts in NOTICES.items()}
     pairs = {family: [frozenset(zip(n, n[1:])) for n in texts] for family, texts in notices.items()}
     every = [p for texts in pairs.values() for p in texts]
-    plain = [words_of(p.encode()) for text in background for p in text.split("\n")]
-    # Notices in the background would teach that they are ordinary text.
-    plain = [w for w in plain if w and all(len(p & set(zip(w, w[1:]))) < len(p) / 2 for p in every)]
+    plain = [words for text in background for words in _ordinary([words_of(p.encode()) for p in text.split("\n")], every)]
     fill = [w for words in plain[:500] for w in words]
     texts, labels = [], []
     for number, family in enumerate(NOTICES):
@@ -181,7 +250,9 @@ def fit(background: list[str]) -> LicenceModel:
     # The temperature under which unseen copies are the least surprising.
     logits = x[unseen] @ weights
     surprise = {h: -np.log((softmax(logits / h) * y[unseen]).sum(axis=1) + 1e-9).mean() for h in np.geomspace(0.1, 10, 41)}
-    return LicenceModel(families, rows, weights, min(surprise, key=surprise.get), pairs)
+    # Twice the longest notice, as line marks and a few other words may stand in between.
+    reach = 2 * max(len(n) for own in notices.values() for n in own)
+    return LicenceModel(families, rows, weights, min(surprise, key=surprise.get), pairs, reach)
 
 
 def train(docs: DataFrame, background_rows: int = BACKGROUND_ROWS) -> LicenceModel:
@@ -194,7 +265,7 @@ def train(docs: DataFrame, background_rows: int = BACKGROUND_ROWS) -> LicenceMod
 
 def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """One row for each notice in the whole texts of ``docs``: ``doc_id``,
-    ``start`` and ``end`` (code points of its paragraph), ``licence``,
+    ``start`` and ``end`` (code points of the lines that hold it), ``licence``,
     ``probability`` and ``similarity``.
 
     Null and empty texts and texts without notices return no row; repeated rows

@@ -42,3 +42,26 @@ def test_licence_notices(spark, docs, no_docs):
     assert places == ["Released under the MIT License"] * 3
     model = licences.train(docs)
     assert licences.scan_licences(docs, model).count() == licences.scan_licences(no_docs, licences.train(no_docs)).count() == 0
+
+
+def test_wrapped_licence_notices(spark):
+    # Headers made up for the test, wrapped as in source files.
+    gpl = (
+        "# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or"
+    )
+    bsd = " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that"
+    narrow = "Permission is hereby granted,\nfree of charge, to any\nperson obtaining a copy\nof this software"
+    alone = "Released under the MIT License"
+    texts = [
+        f"Été\n# This program is free software: you can redistribute it and/or modify\n{gpl}\n# (at your option) any later version.\n",
+        f"/*\n{bsd}\n * the following conditions are met:\n */",
+        narrow,
+        f"{gpl}\n{alone}\n{bsd}",
+        gpl.replace("\n", "\n\n"),
+        "The play was released under\nthe old bridge.\nThe license\nof the bar was revoked.",
+    ]
+    expected = {(0, "GPL", gpl), (1, "BSD", bsd), (2, "MIT", narrow), (3, "GPL", gpl), (3, "MIT", alone), (3, "BSD", bsd)}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = licences.scan_licences(rows, licences.train(rows)).collect()
+    assert sorted((r.doc_id, r.licence, texts[r.doc_id][r.start : r.end]) for r in got) == sorted(expected)
