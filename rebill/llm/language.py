@@ -149,7 +149,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that are in no language: null texts and
-    texts without letters.  Short or ambiguous texts stay."""
+    texts without letters.  Short or ambiguous texts stay, and so do all texts with
+    letters if no label tells which languages there are."""
     model = train(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -157,7 +158,11 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     def identified(texts: pd.Series) -> pd.Series:
         found = []
         for i in range(0, len(texts), TEXTS_AT_ONCE):
-            found += [lang != UNKNOWN for lang, _, _ in shared.value.predict(texts.iloc[i : i + TEXTS_AT_ONCE].tolist())]
+            some = texts.iloc[i : i + TEXTS_AT_ONCE].tolist()
+            if shared.value.languages:
+                found += [score > 0 for _, score, _ in shared.value.predict(some)]
+            else:
+                found += [ngram_counts(text) is not None for text in some]
         return pd.Series(found, dtype=bool)
 
     return docs.where(identified("text"))

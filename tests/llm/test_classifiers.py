@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from rebill.llm import language, licences
 
 
@@ -18,6 +20,11 @@ def test_texts_without_letters_have_no_language(docs, no_docs):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in docs.collect() if any(map(str.isalpha, r.text or ""))}
 
 
+def test_unlabelled_texts_stay(docs):
+    kept = language.keep_identified(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in docs.collect() if any(map(str.isalpha, r.text or ""))}
+
+
 def test_codewords_differ():
     for n in (2, 3, 4, 6, 7, 40):
         codes = language.codewords(n)
