@@ -119,8 +119,12 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     drawn = (
         labelled.select("doc_id", "lang")
         .withColumn("turn", F.row_number().over(turn))
-        .where(F.col("turn") <= sample_rows)
-        .orderBy("turn", mixed, "doc_id")
+        .withColumn("parts", F.count(F.lit(1)).over(Window.partitionBy("lang", "turn")))
+        # Each turn before had as many rows of the language or more, so the others come too late.
+        .where((F.col("turn") - 1) * F.col("parts") < sample_rows)
+        # Every language gives a row before any gives a second.
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("turn", mixed, "doc_id")))
+        .orderBy("place", mixed, "doc_id")
         .limit(sample_rows)
     )
     ids = [row.doc_id for row in drawn.select("doc_id").collect()]

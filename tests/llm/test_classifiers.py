@@ -25,6 +25,13 @@ def test_unlabelled_texts_stay(docs):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in docs.collect() if any(map(str.isalpha, r.text or ""))}
 
 
+def test_rare_languages_are_learnt(spark):
+    # Languages made up for the test: three common ones and a rare one.
+    rows = [(i, "abc"[i % 3] * 3 + " word", "abc"[i % 3]) for i in range(6000)] + [(i, "ddd word", "d") for i in range(6000, 6008)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=64)
+    assert model.languages == ["a", "b", "c", "d"]
+
+
 def test_codewords_differ():
     for n in (2, 3, 4, 6, 7, 40):
         codes = language.codewords(n)
