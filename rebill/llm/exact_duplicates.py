@@ -12,7 +12,7 @@ so a collision of one of them joins nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebill.session import materialize
@@ -21,13 +21,17 @@ RUNS, FAN_IN = 256, 16
 KEY = ["text_sha256", "length", "check"]
 
 
+def bare_text() -> Column:
+    """The text without white space."""
+    return F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), r"[\x20\x09-\x0D]+", "")
+
+
 def text_keys(docs: DataFrame) -> DataFrame:
     """``doc_id``, code points of the text, and the key of its equals."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    bare = F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")
     # One projection for each step, so that white space is removed once.
     return (
-        docs.select("doc_id", F.char_length(text).alias("n_chars"), bare.alias("bare"))
+        docs.select("doc_id", F.char_length(text).alias("n_chars"), bare_text().alias("bare"))
         .select(
             "doc_id",
             "n_chars",
@@ -78,13 +82,17 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts.
 
-    A repeated row (same doc_id and text) stays once.  Rows that share a doc_id
-    share its fate, and rows without one stay, as no decision can name them.
+    A repeated row (same doc_id and text) stays once.  Different texts under one
+    doc_id are decided on one by one.  Rows without doc_id stay, as no decision
+    can name them.
     """
     groups = materialize(exact_duplicate_groups(docs), "exact-groups")
-    dropped = groups.where("not kept").select("doc_id").distinct()
-    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    # Only rows of repeated ids are shuffled with their texts.
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    dropped = groups.where("not kept").select("doc_id", "text_sha256").distinct()
+    shared = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = docs.join(dropped.select("doc_id").union(shared), "doc_id", "left_anti")
+    # Only rows of shared ids are told apart by their texts.
+    several = docs.join(shared, "doc_id", "left_semi").select(
+        F.col("doc_id").alias("id"), F.sha2(bare_text(), 256).alias("digest"), F.struct(*docs.columns).alias("row")
+    )
+    kept = several.join(dropped.toDF("id", "digest"), ["id", "digest"], "left_anti").select("row.*")
+    return once.select(docs.columns).unionByName(kept.dropDuplicates(["doc_id", "text"]))

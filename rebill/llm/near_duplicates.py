@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
@@ -59,6 +59,10 @@ def text_fingerprint(texts: pd.Series) -> pd.Series:
     return pd.Series([fingerprint(text) for text in texts], dtype="int64")
 
 
+def hex_digits(prints: Column) -> Column:
+    return F.lower(F.lpad(F.hex(prints), 16, "0"))
+
+
 def _remainder(values: np.ndarray) -> np.ndarray:
     """Remainder of 23-bit values by the generator: which coset they lie in."""
     for bit in range(BLOCK_BITS - 1, 10, -1):
@@ -145,12 +149,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     groups = nodes.join(linked, "print", "left").select("print", F.coalesce("group_id", "first_id").alias("component_id"))
     # From a written table, so that Spark may split the rows of a common fingerprint over tasks.
     groups = materialize(groups, "groups")
-    hex_digits = F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint")
-    return prints.join(groups, "print").select("doc_id", hex_digits, "component_id")
+    return prints.join(groups, "print").select("doc_id", hex_digits(F.col("print")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group: the one of the smallest id.
-    Rows without doc_id stay, as no decision can name them."""
-    dropped = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    Different texts under one doc_id are decided on one by one.  Rows without
+    doc_id stay, as no decision can name them."""
+    groups = materialize(near_duplicate_groups(docs), "near-groups")
+    dropped = groups.where("doc_id != component_id").select("doc_id", "fingerprint").distinct()
+    shared = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = docs.join(dropped.select("doc_id").union(shared), "doc_id", "left_anti")
+    # Only rows of shared ids are told apart by their texts.
+    several = docs.join(shared, "doc_id", "left_semi").select(
+        F.col("doc_id").alias("id"), hex_digits(text_fingerprint("text")).alias("fingerprint"), F.struct(*docs.columns).alias("row")
+    )
+    kept = several.join(dropped.toDF("id", "fingerprint"), ["id", "fingerprint"], "left_anti").select("row.*")
+    return once.select(docs.columns).unionByName(kept)

@@ -30,3 +30,9 @@ def test_drop_keeps_one_row_of_each_group(spark, docs):
 def test_empty_table(no_docs):
     assert exact_duplicate_groups(no_docs).count() == 0
     assert drop_exact_duplicates(no_docs).count() == 0
+
+
+def test_no_text_is_lost_under_a_shared_id(spark):
+    a, c = "seven small birds watch the river", "a tall green tree grows near the old mill"
+    rows = spark.createDataFrame([(3, a), (5, a), (3, c), (1, c)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in drop_exact_duplicates(rows).collect()) == [(1, c), (3, a)]
