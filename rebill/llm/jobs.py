@@ -12,10 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebill.llm import bpe, exact_duplicates, language, licences, mixing, near_duplicates, token_files
+from rebill.llm import bpe, exact_duplicates, language, licences, mixing, near_duplicates, packing, token_files
 from rebill.session import run_folder
 
 END_ID = 2
+SEQUENCE_TOKENS = 2048
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +67,11 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
         documents(spark, folder), tokenizer("word_bpe_49k.json"), run_folder(spark, "token-files"), END_ID
     )
     return token_files.read_token_files(manifest).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of all documents in training sequences: each piece of a document
+    with its sequence, its offset there and a checksum of its ids."""
+    pieces = packing.cut_documents(documents(spark, folder), tokenizer("byte_bpe_50k.json"), SEQUENCE_TOKENS, 0)
+    spans = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_pieces(spans, SEQUENCE_TOKENS)
