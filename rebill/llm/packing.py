@@ -15,16 +15,21 @@ deals the pieces of each length to the places that the plan has for it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+import json
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rebill.llm.bpe import TEXTS_AT_ONCE, coder
+from rebill.llm.bpe import TEXTS_AT_ONCE, byte_letters, coder
+from rebill.llm.token_files import library_encoder
+from rebill.llm.words import BLANK_JOINS
 from rebill.session import materialize
 
 # Steps of the multiplicative weights, and how strongly they react to coverage.
@@ -179,6 +184,37 @@ def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
     return placed.select("piece.*", "at.*")
 
 
+@functools.lru_cache(maxsize=2)
+def text_encoder(path: str) -> Callable[[str], bytes]:
+    """Function from a text to its ids by the tokenizer file at ``path``, as
+    little-endian unsigned 32-bit integers.
+
+    A plain byte-level file, whose merges are in the order of their ids, goes to
+    the quicker of two libraries that give the same ids.
+    """
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    vocab, letters = spec["model"]["vocab"], byte_letters()
+    added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+    pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in spec["model"].get("merges", [])]
+    merged = [vocab[left + right] for left, right in pairs]
+    cut = spec["pre_tokenizer"] or {}
+    whole_tokens = not any(t["single_word"] or t["lstrip"] or t["rstrip"] or t["normalized"] for t in spec["added_tokens"])
+    byte_level = cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut.get("add_prefix_space")
+    if spec["normalizer"] or not byte_level or not whole_tokens or merged != sorted(merged) or spec["model"].get("ignore_merges"):
+        return lambda text: library_encoder(path).encode([text])[0]
+    ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items() if token not in added}
+    quick = tiktoken.Encoding(path, pat_str=BLANK_JOINS, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(text: str) -> bytes:
+        try:
+            return quick.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:  # its pattern can't take in a million blanks in a row
+            return coder(path).encode([text])[0]
+
+    return encode
+
+
 def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame:
     """Token ids of whole documents in pieces of at most ``size``.
 
@@ -191,12 +227,12 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> Da
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = text_encoder(tokenizer)
         for batch in batches:
             for i in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(i, TEXTS_AT_ONCE)
-                rows = []
-                for row, ids in enumerate(coder(tokenizer).encode([text or "" for text in part["text"].to_pylist()])):
-                    ids += end
+                part, rows = batch.slice(i, TEXTS_AT_ONCE), []
+                for row, text in enumerate(part["text"].to_pylist()):
+                    ids = encode(text or "") + end
                     start, stop = 0, (len(ids) // 4 - 1) % size + 1
                     for piece in range((len(ids) // 4 - 1) // size + 1):
                         rows.append((row, piece, start, stop - start, ids[4 * start : 4 * stop]))

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rebill.llm.packing import best_configuration, cut_documents, pack_pieces, plan_sequences
+from rebill.llm.packing import best_configuration, cut_documents, pack_pieces, plan_sequences, text_encoder
 
 SIZE = 64
 
@@ -72,3 +72,12 @@ def test_pieces_keep_their_columns_and_need_a_length(spark, no_docs, tokenizers_
     for wrong in (None, 0, 9):
         with pytest.raises(ValueError):
             pack_pieces(spark.createDataFrame([(3,), (wrong,)], "length long"), 8)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_those_of_the_tokenizer_file(tokenizers_dir, name):
+    library, encode = Tokenizer.from_file(f"{tokenizers_dir}/{name}"), text_encoder(f"{tokenizers_dir}/{name}")
+    library.no_truncation()
+    signs = "".join(chr(c) + "a "[c % 2] for c in range(0x3100))
+    for text in ["", signs, " <|endoftext|>a<|endoftext|>", "we'll  say 'Tis 12 \r\n\n", " " * 1_100_000 + "end"]:
+        assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
