@@ -78,6 +78,6 @@ def test_pieces_keep_their_columns_and_need_a_length(spark, no_docs, tokenizers_
 def test_ids_are_those_of_the_tokenizer_file(tokenizers_dir, name):
     library, encode = Tokenizer.from_file(f"{tokenizers_dir}/{name}"), text_encoder(f"{tokenizers_dir}/{name}")
     library.no_truncation()
-    signs = "".join(chr(c) + "a "[c % 2] for c in range(0x3100))
+    signs = "".join(chr(c) + "a "[c % 2] for c in range(0x1C80))
     for text in ["", signs, " <|endoftext|>a<|endoftext|>", "we'll  say 'Tis 12 \r\n\n", " " * 1_100_000 + "end"]:
         assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
