@@ -8,8 +8,8 @@ a fixed set of key columns, and a single aggregation over
 a constant, so grouping by the fixed columns is grouping by the rule key.
 
 Verdicts need only row counts per key; invoice ids are expanded into
-(candidate, counterpart) pairs only for keys that hit, and stay in long form
-until a query asks for an array.
+(candidate, counterpart) pairs only for keys that hit.  A pair is one row, with
+a bit for each step that found it, until a query asks for arrays.
 """
 
 from __future__ import annotations
@@ -50,6 +50,19 @@ class Tag:
     per_order: bool = False
 
 
+def step_bit(pass_no: str = "pass", rule_no: str = "rule") -> Column:
+    """The bit that stands for a step in a pair's ``steps``."""
+    return F.expr(f"shiftleft(1, ({pass_no} - 1) * {len(RULES)} + {rule_no} - 1)")
+
+
+def by_step(pairs: DataFrame) -> DataFrame:
+    """One row per pair and step that found it, with ``pass`` and ``rule``."""
+    steps = [F.when(F.col("steps").bitwiseAND(1 << i) != 0, F.lit(i)) for i in range(len(PASSES) * len(RULES))]
+    each = pairs.select("factura_id", "other", F.explode(F.array_compact(F.array(*steps))).alias("_step"))
+    number = F.expr(f"_step div {len(RULES)} + 1").cast("int")
+    return each.select("factura_id", number.alias("pass"), (F.col("_step") % len(RULES) + 1).alias("rule"), "other")
+
+
 _STEP_TYPE = "array<struct<p:int,r:int,o:string>>"
 
 
@@ -127,8 +140,11 @@ def history_index(history: DataFrame, keep=None) -> HistoryIndex:
     # Joins on pass and rule would add these conditions to one use of the aggregate only.
     known = history.where(all_not_null(("factura_id", *STEP)))
     invoices = known.groupBy(*MATCH_KEY, "factura_id").agg(F.count(F.lit(1)).alias("rows"))
-    if keep is not None:
-        invoices = keep(invoices)
+    return with_counts(invoices if keep is None else keep(invoices))
+
+
+def with_counts(invoices: DataFrame) -> HistoryIndex:
+    """The index of history that is already counted per key and invoice."""
     counts = invoices.groupBy(*MATCH_KEY).agg(
         F.sum("rows").cast("bigint").alias("n"),
         F.min("factura_id").alias("first_id"),
@@ -172,8 +188,9 @@ class Matches:
     """Hitting candidate rows and their counterpart pairs.
 
     ``rows``: one row per hitting candidate line and step, with ``n``.
-    ``pairs``: distinct (factura_id, pass, rule, other) where ``other`` is a
-    different invoice in a group the candidate hit.
+    ``pairs``: each (factura_id, other) once, where ``other`` is a different
+    invoice in a group the candidate hit; ``steps`` has the ``step_bit`` of every
+    step with such a group.
     ``chains``: edges (a, b) that connect the same invoices as ``pairs`` do, but
     one per member of a group, not one per pair.
     """
@@ -195,8 +212,8 @@ def match(candidates: DataFrame, index: HistoryIndex) -> Matches:
     pairs = (
         hit_keys.join(others, list(MATCH_KEY), "inner")
         .where(F.col("cand") != F.col("other"))
-        .select(F.col("cand").alias("factura_id"), "pass", "rule", "other")
-        .distinct()
+        .groupBy(F.col("cand").alias("factura_id"), "other")
+        .agg(F.bit_or(step_bit()).alias("steps"))
     )
     # A candidate is linked to every other invoice of its group, so linking each
     # member to the group's smallest history id connects the same invoices.
@@ -227,7 +244,7 @@ def _with_counterparts(hits: DataFrame, pairs: DataFrame, key: Sequence[str]) ->
 
 def with_step_counterparts(hits: DataFrame, pairs: DataFrame) -> DataFrame:
     """Step hits with the counterparts found in their own step."""
-    return _with_counterparts(hits, pairs, ("factura_id", "pass", "rule"))
+    return _with_counterparts(hits, by_step(pairs), ("factura_id", "pass", "rule"))
 
 
 def with_all_counterparts(verdicts: DataFrame, pairs: DataFrame) -> DataFrame:

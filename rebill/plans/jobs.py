@@ -715,7 +715,7 @@ def late_billing_hits(spark: SparkSession, tables_dir: str, settings: Settings =
     t = tables(spark, tables_dir)
     late = materialize(audits.late_invoices(t), "late-invoices")
     found = validation.detect_invoices(spark, t, late.select("factura_id"), settings)
-    return audits.late_billing_hits(t, late, found.winners)
+    return audits.late_billing_hits(t, late, found.verdicts, found.pairs)
 
 
 # --- findings for claims reviewers ------------------------------------------------------

@@ -40,12 +40,23 @@ def _as_written(name: str, value: Column) -> Column:
     return value
 
 
+def _core_for_keys(t: Tables, keys: DataFrame | None, spelling: Callable[[str, Column], Column]) -> Tables:
+    """The core tables, restricted to lines that can have one of ``keys``.  Lines
+    carry three of the four key columns.  Those that stay are written, as they
+    filter the other tables before the join."""
+    if keys is None:
+        return t
+    line_key = {"codigo_iafa": "codigo_iafa", "codigo_afiliado": "codigo_afiliado", "fch_atencion": "fecha"}
+    return t.for_lines(materialize(_with_keys(t.liqtempo, keys, line_key, spelling), "history-lines"))
+
+
 def history_steps(
     t: Tables,
     settings: Settings,
     snapshots: DataFrame | None = None,
     keys: DataFrame | None = None,
     spelling: Callable[[str, Column], Column] = _as_written,
+    core_lines: DataFrame | None = None,
 ) -> DataFrame:
     """All history rows tagged with the (pass, rule) steps they serve.
 
@@ -58,19 +69,13 @@ def history_steps(
     are copied per step.  Spark broadcasts a small key set and shuffles a large
     one, so the filter holds for requests of any size.  ``spelling`` (of a key
     column's name and value) is applied to history before it is compared with
-    ``keys``; the rows returned are as written.
+    ``keys``; the rows returned are as written.  ``core_lines`` are the core claim
+    lines, where the caller has them already.
     """
 
     def keep(frame: DataFrame) -> DataFrame:
         return frame if keys is None else _with_keys(frame, keys, {c: c for c in BASE_KEY}, spelling)
 
-    core = t
-    if keys is not None:
-        # Lines carry three of the four base-key columns: filter them before
-        # they are joined to headers, providers and authorisations.
-        line_key = {"codigo_iafa": "codigo_iafa", "codigo_afiliado": "codigo_afiliado", "fch_atencion": "fecha"}
-        core = t.replace(liqtempo=_with_keys(t.liqtempo, keys, line_key, spelling))
-
     core_tags: list[Tag] = []
     parts: list[DataFrame] = []
     for p in settings.passes:
@@ -90,7 +95,9 @@ def history_steps(
         else:
             raise ValueError(f"unknown history {p.history!r}")
     if core_tags:
-        parts.append(detect.tag_steps(keep(claims.core_lines_with_orders(core)), core_tags))
+        if core_lines is None:
+            core_lines = claims.core_lines_with_orders(_core_for_keys(t, keys, spelling))
+        parts.append(detect.tag_steps(keep(core_lines), core_tags))
     cols = ["pass", "rule", "factura_id", *BASE_KEY, "nro_factu", "nro_solben", "monto", "tipo_impuesto"]
     return detect.union_parts([p.select(*cols) for p in parts])
 
@@ -105,7 +112,7 @@ class Detection:
     """Outcome of detection for a set of candidate invoices.
 
     ``hits``: one row per (factura_id, pass, rule) with a hit.
-    ``pairs``: (factura_id, pass, rule, other).
+    ``pairs``: one row per (factura_id, other), with the steps that found it.
     ``verdicts``: one row per hit invoice.
     Arrays of counterparts are added only where they are asked for.
     """
@@ -267,7 +274,7 @@ def run_validation(
         pairs = _write_read(det.pairs, f"{out_dir}/pairs")
     else:
         hits = spark.createDataFrame([], "factura_id bigint, pass int, rule int, message string, n bigint")
-        pairs = spark.createDataFrame([], "factura_id bigint, pass int, rule int, other bigint")
+        pairs = spark.createDataFrame([], "factura_id bigint, other bigint, steps int")
     new_state = st.transition(t.factura_validaciones, now, requested=ids, winners=detect.verdicts(hits))
     state = _write_read(new_state, f"{out_dir}/state")
     found = st.found_links(pairs, t.factura_validaciones)

@@ -80,7 +80,15 @@ class Tables:
         ``factura_id`` column), so claim lines of a request are built from
         its own rows instead of joining every line first."""
         ids = ids.select("factura_id").distinct()
-        lines = self.liqtempo.join(ids, "factura_id", "left_semi")
+        return self._restricted(self.liqtempo.join(ids, "factura_id", "left_semi"), ids)
+
+    def for_lines(self, lines: DataFrame) -> "Tables":
+        """The core tables restricted to settlement ``lines`` and what belongs to
+        them, so that joining a few lines doesn't shuffle every authorisation,
+        header and provider row.  ``lines`` are read several times."""
+        return self._restricted(lines, lines.select("factura_id").distinct())
+
+    def _restricted(self, lines: DataFrame, ids: DataFrame) -> "Tables":
         line_ids = lines.select(F.col("id").alias("liqtempo_id"))
         return self.replace(
             factura=self.factura.join(ids.withColumnRenamed("factura_id", "id"), "id", "left_semi"),

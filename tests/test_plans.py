@@ -6,7 +6,8 @@ from collections import Counter
 
 import pytest
 
-from rebill.plans import jobs
+from rebill.model import Settings
+from rebill.plans import jobs, validation
 
 
 def plan_text(df) -> str:
@@ -53,4 +54,30 @@ def test_each_table_is_scanned_once_without_broadcasts(spark, data_dir, name):
     finally:
         spark.conf.unset(key)
     scans = Counter(re.findall(r"FileScan parquet.*?/(\w+)\.parquet", final))
-    assert scans["liquidacion"] == scans["liqtempo"] == scans["factura"] == 1
+    assert scans["liquidacion"] == scans["factura"] == scans["liqtempo_solben"] == 1
+    # A request's history lines are written first, and the written ones are read.
+    assert scans["liqtempo"] == (1 if name == "cross_source_matches" else 0)
+
+
+def before_the_first_shuffle(plan: str, table: str) -> list[str]:
+    """Operators between the scan of ``table`` and the first shuffle above it."""
+    lines = plan.split("== Initial Plan ==")[0].splitlines()
+    at = next(i for i, line in enumerate(lines) if f"/{table}.parquet" in line)
+    found, depth = [], lines[at].index("FileScan")
+    for line in reversed(lines[:at]):
+        start = re.search(r"[A-Za-z*(]", line)
+        if start and start.start() < depth:
+            depth = start.start()
+            if "Exchange hashpartitioning" in line:
+                break
+            found.append(line)
+    return found
+
+
+@pytest.mark.parametrize("table", ["liqtempo_solben", "factura", "factura_proveedor"])
+def test_small_requests_shuffle_only_rows_of_their_history(spark, data_dir, table):
+    t = jobs.tables(spark, f"{data_dir}/sf0.01")
+    ids = t.factura.orderBy("id").limit(10).select("id").withColumnRenamed("id", "factura_id")
+    hits = validation.detect_invoices(spark, t, ids, Settings()).hits
+    hits.collect()
+    assert any("LeftSemi" in line for line in before_the_first_shuffle(plan_text(hits), table))
