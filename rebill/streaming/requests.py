@@ -1,15 +1,19 @@
 """Consume the request queue as a stream.
 
-Every micro-batch appends its requests to a request log, detects hits for
-invoices not detected before (hits depend only on history, never on state),
-and writes the validation rows that change and the links that are new.
-The state of a row after an ordered sequence of requests has a closed form:
-only its last reset matters, and any validate after it (validation is
-idempotent for fixed hits).  So the rows of a batch's invoices are computed
-from their initial rows and all their requests in ``request_id`` order, whatever
-the order in which requests arrived, and a replayed micro-batch writes the same
-rows again.  A batch is acknowledged only after its outputs and a commit marker
-are written, and readers see nothing of it before.
+Hits depend only on history, never on state, and the state of a validation row
+after an ordered sequence of requests has a closed form: only its last reset
+matters, and any validate after it (validation is idempotent for fixed hits).
+So a stream keeps two small facts per invoice, its last requests and its
+verdict, and computes the rows of a batch's invoices from their initial rows and
+these, whatever the order in which requests arrive.  A replayed micro-batch
+writes the same rows again.
+
+The base tables are read once, into a ``HistoryStore`` and copies of the
+validation rows and links; micro-batches read those, and only where an invoice
+is validated for the first time.  What batches write is kept in levels, so that
+a batch reads about as many files after a thousand others as after ten.  A batch
+is acknowledged only after its outputs and a commit marker are written, and
+readers see nothing of it before.
 """
 
 from __future__ import annotations
@@ -17,18 +21,20 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..model import Settings
 from ..operators import detect
 from ..operators import state as st
-from ..operators.claims import request_ids
-from ..plans import validation
-from ..sources.tables import SCHEMAS, Tables
+from ..plans.history_store import HistoryStore
 from ..sources import files
+from ..sources.tables import SCHEMAS, Tables
+from .levels import LeveledTable
 
-REQUEST_COLUMNS = ("request_id", "factura_id", "operation")
+OPERATIONS = "factura_id bigint, reset_at bigint, validate_at bigint"
+VERDICTS = "factura_id bigint, pass int, rule int, message string, flag_core int, flag_ledger int"
+STATE = f"{SCHEMAS['factura_validaciones']}, batch_id bigint"
 
 
 @dataclass(frozen=True)
@@ -47,94 +53,91 @@ class RequestStream:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
+    def operations(self, spark: SparkSession) -> LeveledTable:
+        """The last reset and validate request of each invoice."""
+        return LeveledTable(spark, self.folder("operations"), OPERATIONS, last_operations)
 
-def final_operations(requests: DataFrame) -> DataFrame:
-    """Per invoice: whether its last reset applies and whether a validate
-    follows it.  Requests order by ``request_id``; within one request a reset
-    comes before a validate."""
-    r = requests.select(*REQUEST_COLUMNS).where(F.col("factura_id").isNotNull()).distinct()
-    order = F.struct(F.col("request_id"), (F.col("operation") == "validate").cast("int"))
-    per = r.groupBy("factura_id").agg(
-        F.max(F.when(F.col("operation") == "reset", order)).alias("last_reset"),
-        F.max(F.when(F.col("operation") == "validate", order)).alias("last_validate"),
-    )
-    return per.select(
-        "factura_id",
-        F.col("last_reset").isNotNull().alias("reset"),
-        (
-            F.col("last_validate").isNotNull()
-            & (F.col("last_reset").isNull() | (F.col("last_validate") > F.col("last_reset")))
-        ).alias("validate"),
-    )
+    def verdicts(self, spark: SparkSession) -> LeveledTable:
+        """What detection found for each invoice validated so far, once each;
+        ``pass`` is null where it found nothing."""
+        return LeveledTable(spark, self.folder("verdicts"), VERDICTS, lambda rows: rows)
 
+    def state(self, spark: SparkSession) -> LeveledTable:
+        """The newest version of each validation row that changed."""
+        return LeveledTable(spark, self.folder("state"), STATE, newest_rows)
 
-def apply_requests(
-    initial: DataFrame, requests: DataFrame, winners: DataFrame, now: dt.datetime
-) -> DataFrame:
-    """Validation table after applying ``requests`` in order to ``initial``."""
-    ops = final_operations(requests)
-    after_reset = st.reset(initial, ops.where("reset").select("factura_id"), now)
-    validate_ids = ops.where("validate").select("factura_id")
-    return st.transition(
-        after_reset, now, requested=validate_ids, winners=winners.join(validate_ids, "factura_id", "left_semi")
-    )
 
+def last_operations(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("factura_id").agg(F.max("reset_at").alias("reset_at"), F.max("validate_at").alias("validate_at"))
 
-class RequestProcessor:
-    """``foreachBatch`` function of the request stream."""
 
-    def __init__(self, spark: SparkSession, t: Tables, settings: Settings, paths: RequestStream, now: dt.datetime):
-        self.spark, self.t, self.settings, self.paths, self.now = spark, t, settings, paths, now
+def newest_rows(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("id").agg(F.max_by(F.struct(*rows.columns), "batch_id").alias("row"))
+    return newest.select("row.*")
+
+
+def operations_of(requests: DataFrame) -> DataFrame:
+    """The last requests of each invoice named in ``requests``, by request id."""
+
+    def at(operation: str) -> Column:
+        return F.when(F.col("operation") == operation, F.col("request_id"))
 
-    def _log(self, kind: str, batch_id: int, ids: DataFrame) -> DataFrame | None:
-        """What batches up to ``batch_id`` logged about the invoices ``ids``."""
-        path = self.paths.folder(kind)
-        if not files.exists(self.spark, path):
-            return None
-        logged = self.spark.read.parquet(path).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        return logged.join(ids, "factura_id", "left_semi")
+    named = requests.where(F.col("factura_id").isNotNull())
+    return last_operations(named.select("factura_id", at("reset").alias("reset_at"), at("validate").alias("validate_at")))
 
-    def _put(self, df: DataFrame, kind: str, batch_id: int) -> DataFrame:
-        path = f"{self.paths.folder(kind)}/batch_id={batch_id}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+
+def apply_operations(initial: DataFrame, operations: DataFrame, winners: DataFrame, now: dt.datetime) -> DataFrame:
+    """Validation rows after applying ``operations`` to ``initial``.  Requests
+    order by id; within one request a reset comes before a validate."""
+    after_reset = st.reset(initial, operations.where("reset_at is not null").select("factura_id"), now)
+    validated = operations.where("validate_at >= coalesce(reset_at, validate_at)").select("factura_id")
+    return st.transition(after_reset, now, requested=validated, winners=winners.join(validated, "factura_id", "left_semi"))
+
+
+class RequestProcessor:
+    """``foreachBatch`` function of the request stream."""
+
+    def __init__(self, spark: SparkSession, store: HistoryStore, settings: Settings, paths: RequestStream, now: dt.datetime):
+        self.spark, self.store, self.settings, self.paths, self.now = spark, store, settings, paths, now
+        self.operations, self.verdicts, self.state = paths.operations(spark), paths.verdicts(spark), paths.state(spark)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        if files.exists(spark, self.paths.marker(batch_id)):
+        if files.exists(self.spark, self.paths.marker(batch_id)):
+            return
+        arrived = self.operations.put(operations_of(batch), batch_id)
+        touched = arrived.select("factura_id")
+        initial = self.spark.read.parquet(self.paths.folder("initial")).join(touched, "factura_id", "left_semi")
+        self._detect(arrived.where("validate_at is not null").select("factura_id"), initial, batch_id)
+
+        winners = self.verdicts.read(batch_id, touched).where("pass is not null")
+        rows = apply_operations(initial, self.operations.read(batch_id, touched), winners, self.now)
+        current = _versions(initial, self.state.read(batch_id - 1, touched))
+        self.state.put(st.changed_rows(rows, current, self.now).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        files.touch(self.spark, self.paths.marker(batch_id))
+        for table in (self.operations, self.verdicts, self.state):
+            table.compact(batch_id)
+
+    def _detect(self, asked: DataFrame, initial: DataFrame, batch_id: int) -> None:
+        """Write the verdicts and links of invoices validated for the first time.
+        An invoice is detected once, so only its own batch can add its links."""
+        links = f"{self.paths.folder('links')}/batch_id={batch_id}"
+        new_ids = asked.join(self.verdicts.read(batch_id - 1, asked), "factura_id", "left_anti")
+        if new_ids.isEmpty():
+            self.verdicts.put(self.spark.createDataFrame([], VERDICTS), batch_id)
+            self.spark.createDataFrame([], SCHEMAS["factura_validacion_duplicados"]).write.mode("overwrite").parquet(links)
             return
-        arrived = self._put(batch.select(*REQUEST_COLUMNS).distinct(), "requests", batch_id)
-        touched = arrived.select("factura_id").dropna().distinct()
-        asked = request_ids(arrived, "validate")
-        detected = self._log("detected", batch_id - 1, asked)
-        new_ids = asked if detected is None else asked.join(detected, "factura_id", "left_anti")
-        new_ids = self._put(new_ids, "detected", batch_id)
-        det = validation.detect_invoices(spark, self.t, new_ids, self.settings, write_index=True)
-        self._put(det.hits, "hits", batch_id)
-        pairs = self._put(det.pairs, "pairs", batch_id)
-
-        winners = detect.verdicts(self._log("hits", batch_id, touched))
-        initial = spark.read.parquet(self.paths.folder("initial")).join(touched, "factura_id", "left_semi")
-        rows = apply_requests(initial, self._log("requests", batch_id, touched), winners, self.now)
-        current = _state_after(spark, self.paths, batch_id - 1).join(touched, "factura_id", "left_semi")
-        self._put(st.changed_rows(rows, current, self.now), "state", batch_id)
-
-        # An invoice is detected once, so only its own batch can add its links.
-        owners = self.t.factura_validaciones.join(new_ids, "factura_id", "left_semi")
-        fresh = st.new_links(st.found_links(pairs, owners), self.t.factura_validacion_duplicados)
-        self._put(st.stamped_links(fresh, self.now), "links", batch_id)
-        files.touch(spark, self.paths.marker(batch_id))
-
-
-def _state_after(spark: SparkSession, paths: RequestStream, batch_id: int) -> DataFrame:
-    """The validation table after ``batch_id``: the newest version of each row."""
-    initial = spark.read.parquet(paths.folder("initial"))
-    if batch_id < 0:
-        return initial
-    changes = spark.read.parquet(paths.folder("state")).where(F.col("batch_id") <= batch_id)
-    newest = F.rank().over(Window.partitionBy("id").orderBy(F.desc("batch_id")))
-    versions = initial.withColumn("batch_id", F.lit(-1)).unionByName(changes).withColumn("_place", newest)
-    return versions.where("_place = 1").select(*initial.columns)
+        found = self.store.detect_invoices(new_ids, initial, self.settings)
+        verdicts = new_ids.join(found.verdicts.drop("hits"), "factura_id", "left")
+        self.verdicts.put(verdicts, batch_id)
+        stored = self.spark.read.parquet(self.paths.folder("stored_links"))
+        fresh = st.new_links(st.found_links(found.pairs, initial), stored)
+        st.stamped_links(fresh, self.now).write.mode("overwrite").parquet(links)
+
+
+def _versions(initial: DataFrame, changed: DataFrame) -> DataFrame:
+    """``initial`` rows, replaced by their ``changed`` versions."""
+    unchanged = initial.join(changed, "id", "left_anti")
+    return unchanged.unionByName(changed.select(*initial.columns))
 
 
 def last_commit(spark: SparkSession, paths: RequestStream) -> int:
@@ -144,7 +147,7 @@ def last_commit(spark: SparkSession, paths: RequestStream) -> int:
 
 def latest_state(spark: SparkSession, paths: RequestStream) -> DataFrame:
     """The validation table after the newest committed micro-batch."""
-    return _state_after(spark, paths, last_commit(spark, paths))
+    return _versions(spark.read.parquet(paths.folder("initial")), paths.state(spark).read(last_commit(spark, paths)))
 
 
 def appended_links(spark: SparkSession, paths: RequestStream) -> DataFrame:
@@ -162,18 +165,27 @@ def run_request_stream(
     now: dt.datetime | None = None,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    rebuild_history: bool = False,
 ) -> RequestStream:
     """Process every request available under ``source`` (Parquet files of the
-    queue) and stop; a later call resumes from the checkpoint."""
-    paths = RequestStream(root)
-    if not files.exists(spark, f"{paths.folder('initial')}/_SUCCESS"):
-        t.factura_validaciones.write.mode("overwrite").parquet(paths.folder("initial"))
+    queue) and stop; a later call resumes from the checkpoint.
+
+    The first call reads the base tables ``t`` and later ones don't.  Set
+    ``rebuild_history`` when claims were added since: invoices validated for the
+    first time from then on meet the new history, earlier verdicts stay.
+    """
+    paths, store = RequestStream(root), HistoryStore(spark, f"{root}/history")
+    for kind, name in (("initial", "factura_validaciones"), ("stored_links", "factura_validacion_duplicados")):
+        if not files.exists(spark, f"{paths.folder(kind)}/_SUCCESS"):
+            getattr(t, name).write.mode("overwrite").parquet(paths.folder(kind))
+    if rebuild_history or not store.is_built:
+        store.build(t, settings)
     reader = spark.readStream.schema(SCHEMAS["solicitudes_validacion"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    processor = RequestProcessor(spark, t, settings, paths, now or dt.datetime.now())
+    processor = RequestProcessor(spark, store, settings, paths, now or dt.datetime.now())
     query = (
         reader.parquet(source)
         .writeStream.foreachBatch(processor)

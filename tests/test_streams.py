@@ -6,13 +6,17 @@ import os
 import shutil
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from rebill.model import Settings
+from rebill.model import BASE_KEY, Settings
 from rebill.operators import claims, reports, state
 from rebill.plans import jobs, validation
+from rebill.plans.history_store import HistoryStore
+from rebill.sources.tables import Tables
 from rebill.streaming import reports as report_stream
 from rebill.streaming import requests as request_stream
+from rebill.streaming.levels import LeveledTable
 from tests.helpers import bag
 
 NOW = dt.datetime(2026, 3, 31, 12, 0, 0)
@@ -123,6 +127,80 @@ def test_request_stream_resumes_after_a_stop(spark, data_dir, scratch):
     assert bag(resumed.select(*state.STATE_COLUMNS).collect()) == bag(single.select(*state.STATE_COLUMNS).collect())
 
 
+class Closed(Tables):
+    """Base tables that may not be read."""
+
+    def __init__(self):
+        super().__init__(lambda name: pytest.fail(f"{name} is read again"))
+
+
+def test_base_tables_are_read_once(spark, data_dir, scratch, monkeypatch):
+    t = jobs.tables(spark, f"{data_dir}/sf0.001")
+    parts = split_files(t.solicitudes_validacion, f"{scratch}/queue", "request_id", 3)
+    source, root = f"{scratch}/incoming", f"{scratch}/stream"
+    deliver(parts[0], source, "a")
+    paths = request_stream.run_request_stream(spark, t, source, root, Settings(), NOW)
+    for i, p in enumerate(parts[1:]):
+        deliver(p, source, f"b{i}")
+    request_stream.run_request_stream(spark, Closed(), source, root, Settings(), NOW, max_files_per_trigger=1)
+    assert request_stream.last_commit(spark, paths) == 2
+    # A reset of invoices, and a second validation of them, look for no hits.
+    monkeypatch.setattr(HistoryStore, "detect_invoices", lambda *_: pytest.fail("hits are looked for again"))
+    known = t.solicitudes_validacion.where("operation = 'validate'")
+    for i, operation in enumerate(("reset", "validate")):
+        again = known.withColumn("operation", F.lit(operation)).withColumn("request_id", F.lit(10**6 + i).cast("bigint"))
+        deliver(split_files(again, f"{scratch}/{operation}", "request_id", 1)[0], source, operation)
+    before = bag(request_stream.latest_state(spark, paths).select("id", "tipo_validacion_factura_id").collect())
+    request_stream.run_request_stream(spark, Closed(), source, root, Settings(), NOW, max_files_per_trigger=1)
+    after = request_stream.latest_state(spark, paths)
+    assert request_stream.last_commit(spark, paths) == 4
+    winners = validation.detect_invoices(spark, t, claims.request_ids(known, "validate"), Settings()).verdicts
+    assert after.join(winners, "factura_id").where("tipo_validacion_factura_id <> 3").count() == 0
+    assert len(before) == after.count()
+
+
+def test_history_is_joined_where_it_lies(spark, data_dir, scratch):
+    """Neither stored table is shuffled, even if no side can be broadcast."""
+    t = jobs.tables(spark, f"{data_dir}/sf0.001")
+    store = HistoryStore(spark, f"{scratch}/history")
+    assert not store.is_built
+    store.build(t, Settings(), buckets=4)
+    ids = claims.requested_ids(t)
+    want = validation.detect_invoices(spark, t, ids, Settings())
+    again = HistoryStore(spark, f"{scratch}/history")
+    for name in [n.name for n in spark.catalog.listTables() if n.name.startswith("rebill_")]:
+        spark.sql(f"DROP TABLE {name}")  # as in a new session; the files stay
+    got = again.detect_invoices(ids, t.factura_validaciones, Settings())
+    assert bag(got.winners.collect()) == bag(want.winners.collect())
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    try:
+        history = again._read(again._version(), "history")
+        keys = history.select(*BASE_KEY).distinct().repartition(3)
+        plan = history.join(keys, list(BASE_KEY), "left_semi")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(setting)
+    to_scan, scan = plan[plan.index("SortMergeJoin") :].split("FileScan")[:2]
+    assert "Exchange" not in to_scan and "Bucketed: true" in scan
+
+
+def test_merged_runs_hold_the_newest_rows_in_few_files(spark, scratch):
+    def newest(rows):
+        return rows.groupBy("factura_id").agg(F.max("batch").alias("batch"))
+
+    table = LeveledTable(spark, f"{scratch}/levels", "factura_id bigint, batch bigint", newest)
+    assert table.read(-1).count() == 0
+    for batch in range(70):
+        table.put(spark.createDataFrame([(0, batch), (batch, batch)], table.schema).coalesce(1), batch)
+        table.compact(batch)
+    assert len(table.runs(69)) == 1 + 6 and len(table.runs(62)) == 7 + 7
+    assert bag(table.read(69).collect()) == bag([(0, 69), *[(i, i) for i in range(1, 70)]])
+    assert bag(table.read(9, spark.createDataFrame([(0,), (5,), (50,)], "factura_id bigint")).collect()) == bag([(0, 9), (5, 5)])
+    # A run without its mark, as after a stop, isn't read.
+    os.rename(f"{scratch}/levels/000000000-000000063/_COMPLETE", f"{scratch}/mark")
+    assert len(table.runs(69)) == 8 + 6
+
+
 def test_report_stream_equals_batch_report(spark, data_dir, scratch):
     folder = f"{data_dir}/odd"
     t = jobs.tables(spark, folder)
