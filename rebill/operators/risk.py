@@ -1,7 +1,6 @@
 """Score pending invoices by their likelihood of being found duplicate.
 
-Invoices that already carry a verdict (duplicate or unique) are the training
-set; a logistic regression over per-invoice features computed with Spark
+Invoices without a pending validation row are the training set; a logistic regression over per-invoice features computed with Spark
 aggregations scores the invoices still pending, so the likeliest duplicates
 can be validated first.  The strongest signals are key collisions: how many
 other invoices share a line's payer, patient and service date, or the
@@ -14,16 +13,22 @@ current data; the caller supplies them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..model import DUPLICATE, ELIGIBLE_STATES, PENDING, UNIQUE
+from ..model import ELIGIBLE_STATES, PENDING
+from ..session import materialize
 from ..sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 FEATURES = (
     "lines",
     "patients",
@@ -98,14 +103,6 @@ def invoice_features(t: Tables) -> DataFrame:
     return out.fillna(0.0, subset=list(FEATURES))
 
 
-def verdict_labels(validation: DataFrame) -> DataFrame:
-    """1 for invoices stored as duplicate, 0 for unique; pending rows have no
-    label.  An invoice with a duplicate row is a duplicate."""
-    dup = (F.col("estado_validacion_factura_id") == DUPLICATE[0]) & (F.col("tipo_validacion_factura_id") == DUPLICATE[1])
-    uniq = (F.col("estado_validacion_factura_id") == UNIQUE[0]) & (F.col("tipo_validacion_factura_id") == UNIQUE[1])
-    return validation.where(dup | uniq).groupBy("factura_id").agg(F.max(dup.cast("double")).alias("label"))
-
-
 def pending_invoices(validation: DataFrame) -> DataFrame:
     return (
         validation.where(
@@ -116,6 +113,17 @@ def pending_invoices(validation: DataFrame) -> DataFrame:
     )
 
 
+def decided_invoices(validation: DataFrame) -> DataFrame:
+    """Invoices whose validation rows all carry a verdict."""
+    return validation.select("factura_id").distinct().join(pending_invoices(validation), "factura_id", "left_anti")
+
+
+def with_features(invoices: DataFrame, features: DataFrame) -> DataFrame:
+    """Each of ``invoices`` with its features; 0 where it has no header, as where
+    a feature has no value."""
+    return invoices.join(features, "factura_id", "left").fillna(0.0, subset=list(FEATURES))
+
+
 def fit(training: DataFrame) -> PipelineModel:
     """Fit the scaler and logistic regression on labelled feature rows."""
     stages = [
@@ -131,8 +139,19 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select("factura_id", vector_to_array(F.col("probability"))[1].alias("score"))
 
 
+def held_out_quality(labelled: DataFrame) -> float:
+    """How well a model ranks invoices that it didn't learn from: the share of
+    (duplicate, other) pairs in the right order.  Every fifth invoice, by a hash
+    of its id, is held out."""
+    held_out = F.pmod(F.xxhash64("factura_id"), F.lit(5)) == 0
+    ranked = fit(labelled.where(~held_out)).transform(labelled.where(held_out))
+    return BinaryClassificationEvaluator(labelCol="label").evaluate(ranked)
+
+
 def risk_scores(features: DataFrame, labels: DataFrame, pending: DataFrame) -> DataFrame:
-    """Scores of the ``pending`` invoices from a model fitted on ``labels``
-    (``factura_id``, ``label``)."""
-    model = fit(features.join(labels, "factura_id", "inner"))
-    return score(model, features.join(pending, "factura_id", "left_semi"))
+    """One score for each of the ``pending`` invoices, from a model fitted on all
+    of ``labels`` (``factura_id``, ``label``).  Its quality on held-out invoices is
+    logged."""
+    labelled = materialize(with_features(labels, features), "risk-training")
+    log.info("ranking quality on held-out invoices: %.3f", held_out_quality(labelled))
+    return score(fit(labelled), with_features(pending, features))

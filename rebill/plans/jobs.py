@@ -638,9 +638,9 @@ def tax_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_risk_labels(spark: SparkSession, t: Tables, settings: Settings = DEFAULT) -> DataFrame:
-    """Invoices that already carry a verdict, labelled 1 if validating them on
-    the current data finds a duplicate, else 0."""
-    validated = risk.verdict_labels(t.factura_validaciones).select("factura_id")
+    """Invoices with verdicts only, labelled 1 if validating them on the current
+    data finds a duplicate, else 0."""
+    validated = risk.decided_invoices(t.factura_validaciones)
     hits = validation.detect_invoices(spark, t, validated, settings).verdicts.select(
         "factura_id", F.lit(1.0).alias("_hit")
     )
@@ -650,8 +650,8 @@ def duplicate_risk_labels(spark: SparkSession, t: Tables, settings: Settings = D
 
 
 def duplicate_risk_model(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Score pending invoices by their likelihood of being found duplicate,
-    with a model learnt from invoices that already carry a verdict."""
+    """Score every pending invoice by its likelihood of being found duplicate,
+    with a model learnt from all decided ones."""
     t = tables(spark, tables_dir)
     labels = materialize(duplicate_risk_labels(spark, t, settings), "risk-labels")
     return risk.risk_scores(risk.invoice_features(t), labels, risk.pending_invoices(t.factura_validaciones))
