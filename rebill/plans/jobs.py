@@ -29,6 +29,7 @@ from ..model import (
     LIVE_PASS,
     PASSES,
     PENDING,
+    SOURCES,
     TAX_TYPE_RULE,
     Pass,
     Rule,
@@ -422,9 +423,26 @@ def _ledger_loader(t: Tables):
     return lambda years: claims.ledger_extract(t.liquidacion, years)
 
 
+def _loader(t: Tables, source: str):
+    return _core_loader(t) if source == CORE else _ledger_loader(t)
+
+
 def load_snapshots(spark: SparkSession, t: Tables, store: SnapshotStore, source: str, years) -> list[int]:
-    loader = _core_loader(t) if source == CORE else _ledger_loader(t)
-    return store.load(source, years, loader)
+    return store.load(source, years, _loader(t, source))
+
+
+def refresh_snapshots(
+    spark: SparkSession,
+    tables_dir: str,
+    store: str | None = None,
+    years: Sequence[int] = DEFAULT.years,
+    sources: Sequence[str] = SOURCES,
+) -> DataFrame:
+    """Bring the snapshots at ``store`` in line with the tables: only years whose
+    rows differ are written again.  Lists what changed per source and year."""
+    t, snapshots = tables(spark, tables_dir), snapshot_store(spark, store)
+    changes = [snapshots.refresh(source, years, _loader(t, source)) for source in sources]
+    return detect.union_parts(changes)
 
 
 def load_core_snapshot(

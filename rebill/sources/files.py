@@ -23,6 +23,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete one file.  Callers pass only files that they wrote themselves."""
+    fs, p = fs_path(spark, path)
+    fs.delete(p, False)
+
+
 def _names(spark: SparkSession, path: str, folders: bool) -> list[str]:
     fs, p = fs_path(spark, path)
     if not fs.exists(p):

@@ -1,5 +1,6 @@
 """Snapshot loads, drops and counts; CSV reports and their consolidation."""
 
+import os
 import subprocess
 import sys
 
@@ -170,3 +171,50 @@ def test_csv_reports_keep_awkward_values(spark, scratch):
     df = spark.createDataFrame([(i, v, values[-i]) for i, v in enumerate(values)], schema)
     csv_reports.write_csv_report(df, f"{scratch}/report")
     assert bag(csv_reports.read_csv_parts(spark, f"{scratch}/report", schema).collect()) == bag(df.collect())
+
+
+def snapshot_rows(spark, rows):
+    """Made-up claim lines (invoice, year), all else alike."""
+    df = spark.createDataFrame(rows, "factura_id bigint, snapshot_year int")
+    text = ["codigo_iafa", "ruc_proveedor", "nro_factu", "codigo_afiliado", "nro_solben"]
+    df = df.select("*", *[F.lit("x").alias(c) for c in text], F.lit(None).cast("string").alias("tipo_impuesto"))
+    return df.withColumn("fch_atencion", F.lit("2020-01-01").cast("date")).withColumn("monto", F.lit(1).cast("decimal(18,2)"))
+
+
+def files_of(spark, s, year):
+    rows = spark.read.parquet(s._years(CORE)[year]).select("_metadata.file_path").distinct().collect()
+    return sorted(r.file_path for r in rows)
+
+
+def test_refresh_writes_changed_years_only(spark, scratch):
+    s = store(spark, scratch)
+    # 2019 stays; in 2020 a repeated row goes twice and a new one comes; 2021 vanishes; 2022 is new.
+    before = snapshot_rows(spark, [(1, 2019), (1, 2019), (2, 2020), (2, 2020), (2, 2020), (4, 2021)])
+    now = snapshot_rows(spark, [(1, 2019), (1, 2019), (2, 2020), (3, 2020), (5, 2022)])
+    s.load(CORE, range(2019, 2023), lambda years: before)
+    old = {year: files_of(spark, s, year) for year in (2019, 2020)}
+    reader = s.read(CORE)  # began before the refresh and goes on with the old rows
+    later = SnapshotStore(spark, s.location)
+    found = {tuple(r) for r in later.refresh(CORE, range(2019, 2023), lambda years: now).collect()}
+    assert found == {(CORE, 2019, 0, 0, 2), (CORE, 2020, 1, 2, 2), (CORE, 2021, 0, 1, 0), (CORE, 2022, 1, 0, 1)}
+    assert reader.count() == 6
+    assert bag(s.read(CORE).select("factura_id", "snapshot_year").collect()) == bag([(1, 2019), (1, 2019), (2, 2020), (3, 2020), (5, 2022)])
+    assert files_of(spark, s, 2019) == old[2019] and files_of(spark, s, 2020) != old[2020]
+    loads = len(s._loads(CORE))
+    again = later.refresh(CORE, range(2019, 2023), lambda years: now)
+    assert again.where("rows_added + rows_removed > 0").count() == 0 and len(s._loads(CORE)) == loads
+    assert {y for _, y in s.partitions()} == {2019, 2020, 2022}
+
+
+def test_dropped_partitions_leave_no_rows_behind(spark, scratch):
+    s = store(spark, scratch)
+    s.load(CORE, [2019, 2020], lambda years: snapshot_rows(spark, [(1, 2019), (2, 2020)]))
+    s.refresh(CORE, [2019], lambda years: snapshot_rows(spark, [(3, 2019)]))
+    assert s.drop(CORE) == 2 and s.partitions() == []
+    left = [f for _, _, names in os.walk(f"{scratch}/store") for f in names if f.endswith(".parquet")]
+    assert left == []
+    s.load(CORE, [2019], lambda years: snapshot_rows(spark, [(4, 2019)]))
+    # Another run's files stay, but can't be read through the store.
+    other = SnapshotStore(spark, s.location)
+    assert other.drop(CORE) == 1 and other.read(CORE).count() == 0
+    assert [f for _, _, names in os.walk(f"{scratch}/store") for f in names if f.endswith(".parquet")]
