@@ -93,10 +93,10 @@ def core_claim_lines(t: Tables, with_authorisation_join: bool = True) -> DataFra
     """Core invoices as claim lines (inner joins; a bag).  Without the
     authorisation join a line appears once per provider row, with or without
     authorisations."""
-    lines = core_lines_with_orders(t)
     if with_authorisation_join:
-        return with_authorisation(lines)
-    return lines.drop("orders")
+        return with_authorisation(core_lines_with_orders(t))
+    # An empty table drops out of the plan, so authorisations are neither read nor joined.
+    return core_lines_with_orders(t.replace(liqtempo_solben=t.liqtempo_solben.limit(0))).drop("orders")
 
 
 def lines_for_rule(t: Tables, rule: Rule) -> DataFrame:

@@ -35,7 +35,8 @@ from ..model import (
     Rule,
     Settings,
 )
-from ..operators import audits, claims, components, detect, findings, reports, risk, state
+from ..operators import amounts, audits, claims, components, detect, findings, near_repeats, reports, risk, settlements, state
+from ..operators.verdict_history import verdict_periods
 from ..session import materialize, run_folder
 from ..sources import csv_reports
 from ..sources.snapshots import SnapshotStore
@@ -779,3 +780,40 @@ def missed_repeats(spark: SparkSession, tables_dir: str, settings: Settings = DE
     keys = missed.select(*[findings.plain_spelling(c, F.col(c)).alias(c) for c in BASE_KEY]).dropna().distinct()
     history = validation.history_steps(t, settings, keys=keys, spelling=findings.plain_spelling)
     return findings.repeats_in_plain_spelling(detect.candidate_steps(missed, settings.rules), history)
+
+
+def shifted_date_repeats(spark: SparkSession, tables_dir: str, most_days: int = 7) -> DataFrame:
+    """Pairs of invoices that bill the same patient, provider and amount a few
+    days apart, which rules with exact dates miss."""
+    return near_repeats.shifted_date_pairs(near_repeats.eligible_lines(tables(spark, tables_dir)), most_days)
+
+
+def unusual_amounts(spark: SparkSession, tables_dir: str, store: str | None = None, share: float = 0.99) -> DataFrame:
+    """Invoices billed above what ``share`` of their provider's invoices reach.
+    Summaries per provider and year are written to ``store``, a new folder."""
+    billed = amounts.provider_amounts(tables(spark, tables_dir))
+    store = store or run_folder(spark, "amount-summaries")
+    amounts.amount_summaries(billed).write.parquet(store)
+    # Written, as every row of a provider is held against the same limit.
+    limits = materialize(amounts.provider_limits(spark.read.parquet(store), share), "amount-limits")
+    return amounts.above_limits(billed, limits)
+
+
+def verdict_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which verdict each requested invoice had between which requests."""
+    t = tables(spark, tables_dir)
+    found = validation.detect_invoices(spark, t, claims.requested_ids(t), DEFAULT).verdicts
+    return verdict_periods(t.factura_validaciones, t.solicitudes_validacion, found)
+
+
+# --- core against ledger ----------------------------------------------------------------
+
+
+def reconcile_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices sent to payers against their ledger settlements."""
+    return settlements.reconcile(tables(spark, tables_dir))
+
+
+def recover_ledger_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger with missing core invoice ids filled in from its content."""
+    return settlements.recover_ids(tables(spark, tables_dir))
