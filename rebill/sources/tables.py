@@ -86,7 +86,7 @@ class Tables:
         """The core tables restricted to settlement ``lines`` and what belongs to
         them, so that joining a few lines doesn't shuffle every authorisation,
         header and provider row.  ``lines`` are read several times."""
-        return self._restricted(lines, lines.select("factura_id").distinct())
+        return self._restricted(lines, lines.select("factura_id"))
 
     def _restricted(self, lines: DataFrame, ids: DataFrame) -> "Tables":
         line_ids = lines.select(F.col("id").alias("liqtempo_id"))
