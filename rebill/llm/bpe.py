@@ -42,12 +42,28 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+# How a file treats texts if its ids follow from byte pairs alone.
+PLAIN_CUT = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+PLAIN_MODEL = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges")
+
+
+def is_plain(spec: dict) -> bool:
+    """Whether a tokenizer file changes no text, cuts it as ``words_with_blanks``
+    does and merges byte pairs by rank, with added tokens taken as they are."""
+    options = [spec["model"].get(name) for name in PLAIN_MODEL]
+    special = [token[name] for token in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip", "normalized")]
+    return spec["model"]["type"] == "BPE" and spec["pre_tokenizer"] == PLAIN_CUT and not any([spec["normalizer"], *options, *special])
+
+
 class PairMerges:
-    """The vocabulary and merges of a byte-level tokenizer file."""
+    """The vocabulary and merges of a byte-level tokenizer file; others are an
+    error, as their ids would be wrong."""
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
+        if not is_plain(spec):
+            raise ValueError(f"{path} is no plain byte-level tokenizer")
         letters, vocab = byte_letters(), spec["model"]["vocab"]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         keys = np.array([(vocab[a] << 32) | vocab[b] for a, b in pairs], np.int64)

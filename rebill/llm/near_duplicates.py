@@ -1,13 +1,14 @@
 """Near-duplicate groups of texts by SimHash fingerprints and anchor points.
 
 A fingerprint has 64 bits; two texts are linked when theirs differ in at most
-two.  Comparing all pairs is avoided with a covering code: the perfect binary
-Golay code of length 23, whose 4,096 words (anchors) lie within 3 bits of every
-23-bit value.  Two blocks of 23 bits give 2^24 anchors.  Each fingerprint is
-at home at its one nearest anchor and is replicated to every anchor within the
-covering radius plus two bits, 61 on average.  If two fingerprints differ in
-two bits at most, one of them reaches the home anchor of the other, so
-comparing per anchor finds every link.
+two.  Comparing all pairs is avoided with covering codes.  The perfect binary
+Golay code has 4,096 words within 3 bits of every 23-bit value, and the Hamming
+code 2,048 words within 1 bit of every 15-bit value.  Two blocks of 23 bits and
+one of 15 give 2^35 anchors.  Each fingerprint is at home at its one nearest
+anchor and is replicated to every anchor within the covering radii plus two
+bits, 153 on average.  If two fingerprints differ in two bits at most, one of
+them reaches the home anchor of the other, so comparing per anchor finds every
+link.
 
 Equal fingerprints are one node, however many texts share them, and a node has
 at most 2,080 others within two bits, so links grow in step with the texts.
@@ -18,6 +19,7 @@ from __future__ import annotations
 import functools
 import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,10 +34,22 @@ from rebill.session import materialize
 SHINGLE_WORDS = 3
 SEED = 42
 MAX_BITS = 2
-BLOCK_BITS, RADIUS = 23, 3
-# x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1 generates the Golay code.
-GENERATOR = 0b110001110101
-FINGERPRINTS_AT_ONCE = 2_000
+FINGERPRINTS_AT_ONCE = 1_000
+# A fingerprint is common if it has more than one row in this many.
+COMMON_SHARE = 1_000
+
+
+class Code(NamedTuple):
+    """A perfect cyclic code on the bits of a fingerprint from ``shift`` on."""
+
+    shift: int
+    bits: int
+    radius: int
+    generator: int
+
+
+# x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1 generates the Golay code, x^4 + x + 1 the Hamming code.
+CODES = (Code(0, 23, 3, 0b110001110101), Code(23, 23, 3, 0b110001110101), Code(46, 15, 1, 0b10011))
 
 
 def fingerprint(text: str | None) -> int:
@@ -63,54 +77,61 @@ def hex_digits(prints: Column) -> Column:
     return F.lower(F.lpad(F.hex(prints), 16, "0"))
 
 
-def _remainder(values: np.ndarray) -> np.ndarray:
-    """Remainder of 23-bit values by the generator: which coset they lie in."""
-    for bit in range(BLOCK_BITS - 1, 10, -1):
-        values = values ^ (((values >> bit) & 1) * (GENERATOR << (bit - 11)))
+def remainder(values: np.ndarray, code: Code) -> np.ndarray:
+    """Remainder of values by the code's generator: which coset they lie in."""
+    degree = code.generator.bit_length() - 1
+    for bit in range(code.bits - 1, degree - 1, -1):
+        values = values ^ (((values >> bit) & 1) * (code.generator << (bit - degree)))
     return values
 
 
 @functools.cache
-def _offsets() -> list[np.ndarray]:
+def offsets(code: Code) -> list[np.ndarray]:
     """By excess 0 to 2: for each coset the differences to the code words that
     lie so many bits beyond the covering radius, filled up with -1."""
     out = []
-    for weights in (range(RADIUS + 1), [RADIUS + 1], [RADIUS + 2]):
-        found = np.array([sum(1 << b for b in bits) for w in weights for bits in itertools.combinations(range(BLOCK_BITS), w)])
-        coset = _remainder(found)
+    for weights in (range(code.radius + 1), *([code.radius + excess] for excess in range(1, MAX_BITS + 1))):
+        found = np.array([sum(1 << b for b in bits) for w in weights for bits in itertools.combinations(range(code.bits), w)])
+        coset = remainder(found, code)
         order = np.argsort(coset, kind="stable")
         coset, found = coset[order], found[order]
         nth = np.arange(len(coset)) - np.searchsorted(coset, coset)
-        table = np.full((1 << 11, nth.max() + 1), -1, np.int64)
+        table = np.full((1 << (code.generator.bit_length() - 1), nth.max() + 1), -1, np.int64)
         table[coset, nth] = found
         out.append(table)
     return out
 
 
-def _split(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    mask = (1 << BLOCK_BITS) - 1
-    return prints & mask, (prints >> BLOCK_BITS) & mask
+def block(prints: np.ndarray, code: Code) -> np.ndarray:
+    return (prints >> code.shift) & ((1 << code.bits) - 1)
 
 
 @F.pandas_udf(LongType())
 def home_anchor(prints: pd.Series) -> pd.Series:
     """The one anchor within the covering radius of each block."""
-    low, high = (part ^ _offsets()[0][_remainder(part), 0] for part in _split(prints.to_numpy()))
-    return pd.Series(low | (high << BLOCK_BITS))
+    home = np.zeros(len(prints), np.int64)
+    for code in CODES:
+        own = block(prints.to_numpy(), code)
+        home |= (own ^ offsets(code)[0][remainder(own, code), 0]) << code.shift
+    return pd.Series(home)
 
 
 def anchors(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All anchors within the covering radius plus ``MAX_BITS``, as two arrays:
+    """All anchors within the covering radii plus ``MAX_BITS``, as two arrays:
     the position of the fingerprint and the anchor."""
-    low, high = _split(prints)
-    low_coset, high_coset = _remainder(low), _remainder(high)
-    parts = []
-    for i in range(MAX_BITS + 1):
-        for j in range(MAX_BITS + 1 - i):
-            a, b = _offsets()[i][low_coset], _offsets()[j][high_coset]
-            at, x, y = np.nonzero((a >= 0)[:, :, None] & (b >= 0)[:, None, :])
-            parts.append((at, (low[at] ^ a[at, x]) | ((high[at] ^ b[at, y]) << BLOCK_BITS)))
-    return tuple(np.concatenate(column) for column in zip(*parts))
+    # By bits used so far: positions and anchors of the blocks done.
+    done = {0: (np.arange(len(prints)), np.zeros(len(prints), np.int64))}
+    for code in CODES:
+        own = block(prints, code)
+        coset, longer = remainder(own, code), {}
+        for used, (at, anchor) in done.items():
+            for excess in range(MAX_BITS + 1 - used):
+                difference = offsets(code)[excess][coset[at]]
+                row, column = np.nonzero(difference >= 0)
+                word = own[at[row]] ^ difference[row, column]
+                longer.setdefault(used + excess, []).append((at[row], anchor[row] | (word << code.shift)))
+        done = {used: tuple(np.concatenate(part) for part in zip(*parts)) for used, parts in longer.items()}
+    return tuple(np.concatenate(part) for part in zip(*done.values()))
 
 
 def _replicate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,15 +162,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Other columns of ``docs`` are ignored.
     """
     prints = materialize(docs.select("doc_id", text_fingerprint("text").alias("print")), "fingerprints")
-    nodes = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    nodes = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
     joined = materialize(connected_components(materialize(links(nodes.select("print")), "links")), "components")
     members = nodes.join(joined.withColumnRenamed("node", "print"), "print")
     first = members.groupBy("component").agg(F.min("first_id").alias("group_id"))
     linked = joined.join(first, "component").select(F.col("node").alias("print"), "group_id")
-    groups = nodes.join(linked, "print", "left").select("print", F.coalesce("group_id", "first_id").alias("component_id"))
-    # From a written table, so that Spark may split the rows of a common fingerprint over tasks.
+    groups = nodes.join(linked, "print", "left").select("print", "n", F.coalesce("group_id", "first_id").alias("component_id"))
     groups = materialize(groups, "groups")
-    return prints.join(groups, "print").select("doc_id", hex_digits(F.col("print")).alias("fingerprint"), "component_id")
+    # Rows of a common fingerprint stay in their tasks.  There are fewer than COMMON_SHARE such fingerprints.
+    is_common = F.col("n") * COMMON_SHARE > prints.count()
+    common = F.broadcast(groups.where(is_common))
+    found = prints.join(common, "print").unionByName(
+        prints.join(common.select("print"), "print", "left_anti").join(groups.where(~is_common), "print")
+    )
+    return found.select("doc_id", hex_digits(F.col("print")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

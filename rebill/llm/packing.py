@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rebill.llm.bpe import TEXTS_AT_ONCE, byte_letters, coder
+from rebill.llm.bpe import TEXTS_AT_ONCE, byte_letters, coder, is_plain
 from rebill.llm.token_files import library_encoder
 from rebill.llm.words import BLANK_JOINS
 from rebill.session import materialize
@@ -195,14 +195,12 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     vocab, letters = spec["model"]["vocab"], byte_letters()
-    added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-    pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in spec["model"].get("merges", [])]
-    merged = [vocab[left + right] for left, right in pairs]
-    cut = spec["pre_tokenizer"] or {}
-    whole_tokens = not any(t["single_word"] or t["lstrip"] or t["rstrip"] or t["normalized"] for t in spec["added_tokens"])
-    byte_level = cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut.get("add_prefix_space")
-    if spec["normalizer"] or not byte_level or not whole_tokens or merged != sorted(merged) or spec["model"].get("ignore_merges"):
+    merged = []
+    if is_plain(spec):
+        merged = [vocab["".join(pair) if isinstance(pair, list) else pair.replace(" ", "")] for pair in spec["model"]["merges"]]
+    if not merged or merged != sorted(merged):
         return lambda text: library_encoder(path).encode([text])[0]
+    added = {token["content"]: token["id"] for token in spec["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items() if token not in added}
     quick = tiktoken.Encoding(path, pat_str=BLANK_JOINS, mergeable_ranks=ranks, special_tokens=added)
 

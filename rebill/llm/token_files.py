@@ -44,6 +44,12 @@ CHUNK_IDS = 1 << 16
 PLANES = 4
 CACHE_WORDS = 600_000
 TEXTS_AT_ONCE = 64
+# How a file treats texts if the ids of each lower-case word are its own.
+WORD_STEPS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+WORD_CUTS = [
+    {"type": "Split", "pattern": {"Regex": BLANK_DROPS}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 MANIFEST = "shard long, path string, n_ids long, n_docs long"
 
 
@@ -75,9 +81,8 @@ class LibraryEncoder:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.added = [token["content"] for token in spec["added_tokens"]]
-        steps = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
-        cuts = [(step["type"], step.get("pattern", {}).get("Regex")) for step in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])]
-        self.by_word = steps == ["NFC", "Replace", "Lowercase"] and cuts == [("Split", BLANK_DROPS), ("ByteLevel", None)]
+        by_word = {"type": "Sequence", "normalizers": WORD_STEPS}, {"type": "Sequence", "pretokenizers": WORD_CUTS}
+        self.by_word = (spec["normalizer"], spec["pre_tokenizer"]) == by_word
         self.known = WordIds(self.tokenizer.model)
 
     def encode(self, texts: list[str]) -> list[bytes]:

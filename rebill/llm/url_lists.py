@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 
 def host_of(url: Column) -> Column:
-    """Lower-case host name without user, port and final dot; null if none."""
-    host = F.regexp_extract(F.lower(F.trim(url)), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    """Lower-case host name without user, port and final dot; null if none.  An
+    IPv6 address keeps its brackets."""
+    host = F.regexp_extract(F.lower(F.trim(url)), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^/?#\]]*\]|[^/?#:]+)", 1)
     return F.nullif(F.rtrim(host, F.lit(".")), F.lit(""))
 
 
@@ -42,7 +43,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     the ``list``, ``entry`` and ``valid_from`` of the entry that blocks; of
     several the first by list, then the most specific.
 
-    An entry covers its host and all hosts below it.  Captures without a url, a
+    An entry covers its host and all hosts below it; an address stands for itself
+    alone.  Captures without a url, a
     host or a fetch time match nothing and aren't blocked.  Repeated rows each
     return a row.  Other columns are ignored.
     """
@@ -52,7 +54,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     parents = F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
-    keys = made.select("host", "fetched_at").dropna().distinct().withColumn("entry", F.explode(parents))
+    entry = F.when(F.col("host").rlike(r"^(\[.*\]|[0-9]+(\.[0-9]+){3})$"), F.array("host")).otherwise(parents)
+    keys = made.select("host", "fetched_at").dropna().distinct().withColumn("entry", F.explode(entry))
     spans = validity_intervals(entries).withColumnRenamed("host", "entry")
     active = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
     first = F.min(F.struct("list", (-F.length("entry")).alias("shorter"), "entry", "valid_from")).alias("found")

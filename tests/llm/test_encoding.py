@@ -1,3 +1,4 @@
+import json
 import os
 import random
 
@@ -6,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from rebill.llm import bpe, token_files, words
+from rebill.llm.packing import text_encoder
 
 
 def library(path):
@@ -88,3 +90,24 @@ def test_a_file_with_many_chunks(scratch, monkeypatch):
 def test_empty_table(no_docs, word_file, byte_file, scratch):
     assert token_files.read_token_files(token_files.write_token_files(no_docs, word_file, f"{scratch}/none", 2)).count() == 0
     assert bpe.round_trip_digests(no_docs, byte_file).count() == 0
+
+
+def test_files_that_treat_texts_otherwise(word_file, byte_file, scratch):
+    """Copies of the tokenizer files with one changed setting each."""
+    with open(byte_file, encoding="utf-8") as file:
+        plain = json.load(file)
+    with open(word_file, encoding="utf-8") as file:
+        by_word = json.load(file)
+    assert token_files.LibraryEncoder(word_file).by_word
+    plain["pre_tokenizer"]["add_prefix_space"] = True
+    by_word["normalizer"]["normalizers"][1]["content"] = "x"
+    for name, spec in (("plain", plain), ("word", by_word)):
+        with open(f"{scratch}/{name}.json", "w", encoding="utf-8") as file:
+            json.dump(spec, file)
+    with pytest.raises(ValueError):
+        bpe.PairMerges(f"{scratch}/plain.json")
+    for name in ("plain", "word"):
+        path, text = f"{scratch}/{name}.json", "Two  words"
+        encode, _ = library(path)
+        for ids in (token_files.LibraryEncoder(path).encode([text])[0], text_encoder(path)(text)):
+            assert np.frombuffer(ids, "<u4").tolist() == encode(text)

@@ -1,6 +1,7 @@
 import itertools
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rebill.llm import near_duplicates as near
@@ -20,13 +21,26 @@ def test_links_equal_those_of_all_pairs(spark):
     assert found == brute_links(prints) and len(found) > 200
 
 
-def test_every_value_is_near_one_anchor_only():
-    values = np.random.default_rng(2).integers(0, 1 << 23, 2000)
-    nearest = near._offsets()[0]
-    assert nearest.shape == (2048, 1)
-    anchors = values ^ nearest[near._remainder(values), 0]
-    assert not near._remainder(anchors).any()
-    assert max(int(x).bit_count() for x in values ^ anchors) == 3
+@pytest.mark.parametrize("code", near.CODES)
+def test_every_value_is_near_one_anchor_only(code):
+    values = np.random.default_rng(2).integers(0, 1 << code.bits, 2000)
+    nearest = near.offsets(code)[0]
+    assert nearest.shape[1] == 1
+    anchors = values ^ nearest[near.remainder(values, code), 0]
+    assert not near.remainder(anchors, code).any()
+    assert max(int(x).bit_count() for x in values ^ anchors) == code.radius
+
+
+def test_comparisons_per_fingerprint_stay_few():
+    """Replicas don't depend on the number of fingerprints, and at ten times as
+    many, hardly any meet at an anchor without being close."""
+    for count in (20_000, 200_000):
+        prints = np.random.default_rng(3).integers(-(2**63), 2**63, count)
+        home = np.sort(near.home_anchor.func(near.pd.Series(prints)).to_numpy())
+        at, anchor = near.anchors(prints[:2_000])
+        assert 140 < len(at) / 2_000 < 165
+        compared = np.searchsorted(home, anchor, "right") - np.searchsorted(home, anchor, "left")
+        assert compared.sum() - 2_000 < 0.01 * 2_000
 
 
 def test_fingerprint_equals_its_definition(spark):

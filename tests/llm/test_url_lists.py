@@ -15,6 +15,8 @@ def day(n):
     [
         ("https://User:pw@News.Example.COM:8080/a?b#c", "news.example.com"),
         ("//example.com.", "example.com"),
+        ("http://[2001:DB8::1]/", "[2001:db8::1]"),
+        ("http://me@[2001:470::9]:80/", "[2001:470::9]"),
         ("mailto:me", None),
         ("", None),
         (None, None),
@@ -45,3 +47,10 @@ def test_entries_count_while_they_are_active(spark):
     want |= {(1, n): ("spam", "a.example.com") for n in (0, 9, 20)}
     assert found == want and got.count() == len(rows)
     assert filter_captures(got.where("false"), entries.where("false")).count() == 0
+
+
+def test_addresses_have_no_parents(spark):
+    entries = spark.createDataFrame([("spam", h, "add", day(0)) for h in ("2.3.4", "1.2.3.4", "[2001:db8::1]", "1]")], "list string, host string, action string, at timestamp")
+    urls = ["http://1.2.3.4/", "http://9.2.3.4/", "http://[2001:db8::1]/", "http://[2001:470::9]/", "http://a.2.3.4.org/"]
+    rows = spark.createDataFrame([(i, url, day(1)) for i, url in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    assert {r.page_id for r in filter_captures(rows, entries).where("blocked").collect()} == {0, 2}
