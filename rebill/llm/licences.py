@@ -22,20 +22,29 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Customary short notices of common licences.
+# Customary short notices of common licences, and their tags in source files.
 NOTICES = {
     "AGPL-3.0": [
         "licensed under the GNU Affero General Public License, version 3",
         "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "licensed under the GNU AGPL v3",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         "released under the Apache 2.0 license",
+        "released under the Apache License 2.0",
+        "SPDX-License-Identifier: Apache-2.0",
         "you may not use this file except in compliance with the License",
     ],
     "BSD": [
         "released under the BSD license",
         "licensed under the 3-clause BSD License",
+        "released under the BSD 2-Clause license",
+        "released under the BSD 3-Clause license",
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "SPDX-License-Identifier: BSD-3-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
     ],
     "CC-BY": [
@@ -46,6 +55,14 @@ NOTICES = {
         "licensed under CC BY-NC 4.0",
         "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "CC-BY-NC-SA": [
+        "licensed under CC BY-NC-SA 4.0",
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
+    "CC-BY-ND": [
+        "licensed under CC BY-ND 4.0",
+        "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ],
     "CC-BY-SA": [
         "licensed under CC BY-SA 4.0",
         "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
@@ -54,10 +71,30 @@ NOTICES = {
         "released under CC0 1.0 Universal",
         "dedicated to the public domain under the Creative Commons CC0 waiver",
     ],
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0",
+        "SPDX-License-Identifier: BSL-1.0",
+    ],
+    "EPL-2.0": [
+        "made available under the terms of the Eclipse Public License 2.0",
+        "licensed under the Eclipse Public License 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
     "GPL": [
         "licensed under the GNU General Public License, version 3",
         "under the terms of the GNU General Public License as published by the Free Software Foundation",
         "released under the GPL license",
+        "licensed under the GNU GPL v2",
+        "licensed under the GNU GPL v3",
+        "SPDX-License-Identifier: GPL-2.0-only",
+        "SPDX-License-Identifier: GPL-2.0-or-later",
+        "SPDX-License-Identifier: GPL-3.0-only",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+    ],
+    "ISC": [
+        "released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: ISC",
     ],
     "LGPL": [
         "licensed under the GNU Lesser General Public License, version 3",
@@ -66,11 +103,18 @@ NOTICES = {
     "MIT": [
         "Released under the MIT License",
         "licensed under the MIT license",
+        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ],
     "MPL-2.0": [
         "licensed under the Mozilla Public License, version 2.0",
         "subject to the terms of the Mozilla Public License, v. 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
+    ],
+    "Unlicense": [
+        "released under the Unlicense",
+        "This is free and unencumbered software released into the public domain",
+        "SPDX-License-Identifier: Unlicense",
     ],
 }
 # Ordinary sentences about licences, which are no notices.
@@ -83,6 +127,8 @@ OTHERS = [
     "the institute released a statement under the new rules",
     "the university has applied for a license to sell food",
 ]
+# Word pairs that turn a notice into its opposite.
+DENIALS = {(no, verb) for no in (b"not", b"never", b"longer") for verb in (b"released", b"licensed", b"distributed")}
 UNKNOWN = "unknown"
 BACKGROUND_ROWS = 300  # documents whose paragraphs teach the class unknown
 COPIES = 60  # varied copies of each notice
@@ -124,7 +170,7 @@ class LicenceModel:
     def match(self, words: list[bytes]) -> tuple[str, float, float] | None:
         """Family, probability and similarity of the notice in ``words``."""
         # Without any pair of a notice, no notice can be similar.
-        if not any(map(self.rows.__contains__, zip(words, words[1:]))):
+        if not any(map(self.rows.__contains__, zip(words, words[1:]))) or not DENIALS.isdisjoint(zip(words, words[1:])):
             return None
         family, probability = self.predict(words)
         if family == UNKNOWN or (similarity := self.similarity(family, words)) < MIN_SIMILARITY:

@@ -79,3 +79,23 @@ def test_wrapped_licence_notices(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = licences.scan_licences(rows, licences.train(rows)).collect()
     assert sorted((r.doc_id, r.licence, texts[r.doc_id][r.start : r.end]) for r in got) == sorted(expected)
+
+
+def test_common_wordings_of_notices():
+    """Sentences made up for the test, most of them in no list of notices."""
+    found = {
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "Code released under the Apache License 2.0": "Apache-2.0",
+        "The parser is released under the BSD 2-Clause license.": "BSD",
+        "This tool is licensed under the GNU GPL v3": "GPL",
+        "All of it is released under the ISC License.": "ISC",
+        "made available under the terms of the Eclipse Public License 2.0": "EPL-2.0",
+        "Distributed under the Boost Software License, Version 1.0. (See the file)": "BSL-1.0",
+        "The data are released under the Unlicense": "Unlicense",
+        "Maps are licensed under CC BY-ND 4.0": "CC-BY-ND",
+        "Photos are licensed under CC BY-NC-SA 4.0, texts aren't": "CC-BY-NC-SA",
+        "It was not released under the MIT license": None,
+        "The players were released under the new rules": None,
+    }
+    model = licences.fit(["The play was long.\nNobody was released."] * 5)
+    assert {text: next((f for _, _, f, *_ in model.scan(text)), None) for text in found} == found
