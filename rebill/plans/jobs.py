@@ -42,6 +42,7 @@ from ..sources import csv_reports
 from ..sources.snapshots import SnapshotStore
 from ..streaming import reports as report_stream
 from ..streaming import requests as request_stream
+from ..streaming import screening as screening_stream
 from ..sources.tables import Tables
 from . import validation
 
@@ -729,6 +730,13 @@ def validate_request_stream(spark: SparkSession, tables_dir: str, root: str | No
     return state.state_view(request_stream.latest_state(spark, paths))
 
 
+def screen_new_invoices(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Flag every invoice on arrival that repeats a service already billed."""
+    root = root or run_folder(spark, "screening-stream")
+    screening_stream.run_screening_stream(spark, tables(spark, tables_dir), tables_dir, root, file_glob="factura.parquet")
+    return screening_stream.current_flags(spark, root)
+
+
 def late_billing_hits(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Late invoices per provider and payer, with those found duplicate."""
     t = tables(spark, tables_dir)

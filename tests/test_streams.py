@@ -13,11 +13,13 @@ from rebill.model import BASE_KEY, Settings
 from rebill.operators import claims, reports, state
 from rebill.plans import jobs, validation
 from rebill.plans.history_store import HistoryStore
+from rebill.plans.reference_sql import reference_sql
 from rebill.sources.tables import Tables
 from rebill.streaming import reports as report_stream
 from rebill.streaming import requests as request_stream
+from rebill.streaming import screening as screening_stream
 from rebill.streaming.levels import LeveledTable
-from tests.helpers import bag
+from tests.helpers import D, bag, duckdb_rows, make_tables, ts
 
 NOW = dt.datetime(2026, 3, 31, 12, 0, 0)
 
@@ -225,3 +227,46 @@ def test_report_stream_equals_batch_report(spark, data_dir, scratch):
     for n in (2, 3, 4):
         os.rename(f"{root}/commits/{n}", f"{scratch}/marker-{n}")
     assert bag(report_stream.current_report(spark, root).collect()) == before
+
+
+def test_screening_does_not_depend_on_the_order_of_arrival(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    t = jobs.tables(spark, folder)
+    parts = split_files(t.factura, f"{scratch}/invoices", "id", 2)
+    source, root = f"{scratch}/incoming", f"{scratch}/screening"
+    deliver(parts[1], source, "a")
+    screening_stream.run_screening_stream(spark, t, source, root)
+    before = bag(screening_stream.current_flags(spark, root).collect())
+    # The earlier invoices come last, together with a file sent a second time.
+    for name, part in (("b", parts[1]), ("c", parts[0])):
+        deliver(part, source, name)
+    screening_stream.run_screening_stream(spark, t, source, root)
+    _, want = duckdb_rows(folder, reference_sql("screen_new_invoices"))
+    assert before and before != bag(want) == bag(screening_stream.current_flags(spark, root).collect())
+    # A batch without its marker, as after a stop in its midst, is invisible and can be repeated.
+    os.rename(f"{root}/commits/1", f"{scratch}/marker")
+    assert bag(screening_stream.current_flags(spark, root).collect()) == before
+    screening_stream.ScreeningProcessor(spark, t, root)(t.factura, 1)
+    assert bag(screening_stream.current_flags(spark, root).collect()) == bag(want)
+
+
+def test_screening_counts_each_earlier_invoice_once(spark, scratch):
+    """Invoices 1 to 6 share one service; 4, 5 and 7 share another."""
+    def line(i, invoice, patient):
+        return {"id": i, "factura_id": invoice, "codigo_iafa": "A", "codigo_afiliado": patient, "fecha": dt.date(2026, 1, 5)}
+
+    created = {1: "2026-02-03", 2: "2026-02-01", 3: "2026-02-01", 4: "2026-02-02", 5: "2026-02-04", 6: "2026-02-02", 7: "2026-01-31"}
+    lines = [line(i, i, "P") for i in range(1, 7)] + [line(10 + i, i, "Q") for i in (4, 5, 7)] + [line(20, 2, "P")]
+    t = make_tables(
+        spark,
+        factura=[{"id": i, "id_estado": 9, "monto": D(5), "created_at": ts(day)} for i, day in created.items()],
+        liqtempo=lines,
+        liqtempo_solben=[{"liqtempo_id": row["id"], "code_solben": "S"} for row in lines],
+        factura_proveedor=[{"factura_id": i, "ruc_proveedor": "R", "nro_factura_std": "F"} for i in created],
+    )
+    process = screening_stream.ScreeningProcessor(spark, t, f"{scratch}/screening")
+    process(t.factura.limit(0), 0)
+    assert screening_stream.current_flags(spark, f"{scratch}/screening").count() == 0
+    process(t.factura, 1)
+    got = {tuple(r) for r in screening_stream.current_flags(spark, f"{scratch}/screening").collect()}
+    assert got == {(3, 2, 1), (4, 7, 3), (6, 2, 3), (1, 2, 4), (5, 7, 6)}
