@@ -53,14 +53,25 @@ WORD_CUTS = [
 MANIFEST = "shard long, path string, n_ids long, n_docs long"
 
 
+def unsettled(letter: str) -> bool:
+    """Whether Unicode versions may write ``letter`` in different ways: it is
+    newer than version 3.2, and combines, can be taken apart or is unknown here."""
+    if unicodedata.ucd_3_2_0.category(letter) != "Cn":
+        return False
+    return unicodedata.category(letter) == "Cn" or bool(unicodedata.combining(letter) or unicodedata.decomposition(letter))
+
+
 class WordIds(dict):
-    """Ids of words; a word that isn't there goes through the library's model."""
+    """Ids of words; a word that isn't there goes through the library's model.
+    A word with an unsettled letter raises KeyError."""
 
     def __init__(self, model: Model) -> None:
         self.model = model
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
 
     def __missing__(self, word: str) -> bytes:
+        if not word.isascii() and any(map(unsettled, word)):
+            raise KeyError(word)
         written = word.encode().decode("latin-1").translate(self.letters)
         tokens = self.model.tokenize(written)
         ids = self[word] = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
@@ -71,7 +82,8 @@ class LibraryEncoder:
     """Ids of texts by the tokenizers library.
 
     Where a tokenizer file treats each lower-case word by itself, every
-    distinct word goes through the library once; otherwise every text does.
+    distinct word goes through the library once; otherwise every text does, and
+    so do texts with letters that the library may know from another Unicode version.
     """
 
     def __init__(self, path: str) -> None:
@@ -92,14 +104,19 @@ class LibraryEncoder:
         out = []
         for text in texts:
             if not self.by_word or any(token in text for token in self.added):
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                out.append(np.array(ids, "<u4").tobytes())
+                out.append(self._whole(text))
                 continue
             # The library lowers each letter by itself, so a final sigma stays a plain one.
             words = words_without_blanks(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
-            out.append(b"".join(map(self.known.__getitem__, words)))
+            try:
+                out.append(b"".join(map(self.known.__getitem__, words)))
+            except KeyError:
+                out.append(self._whole(text))
         return out
 
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
 
 @functools.lru_cache(maxsize=2)
 def library_encoder(path: str) -> LibraryEncoder:

@@ -65,6 +65,18 @@ def test_library_encoder_equals_the_library(docs, word_file):
         assert np.frombuffer(ids, "<u4").tolist() == encode(text), text
 
 
+def test_letters_of_other_unicode_versions(word_file):
+    """Capitals and marks that the library and Python may know from different
+    versions, with older ones beside them."""
+    capitals = [0x1C89, 0xA7CB, 0xA7DC, 0x10D50, 0x16EA0]
+    marks = [0x898, 0xC3C, 0x1ACE, 0x10EFD, 0x1133B, 0x1E4EF, 0x301]
+    texts = [f"ab{chr(c)}cd {chr(c)} E" for c in capitals]
+    texts += [f"q{chr(m)}\u0316 q\u0301{chr(m)} E\u0301" for m in marks] + ["\U00011935\U00011930", "\U00011938 \U0001f600"]
+    encode, _ = library(word_file)
+    for text, ids in zip(texts, token_files.LibraryEncoder(word_file).encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == encode(text), ascii(text)
+
+
 def test_token_files_return_every_document_in_order(docs, word_file, scratch):
     encode, _ = library(word_file)
     manifest = token_files.write_token_files(docs, word_file, f"{scratch}/ids", 2)
