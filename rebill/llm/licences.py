@@ -13,110 +13,90 @@ the end of a line is read on into the lines after it, up to a blank one.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Customary short notices of common licences, and their tags in source files.
-NOTICES = {
-    "AGPL-3.0": [
-        "licensed under the GNU Affero General Public License, version 3",
-        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
-        "licensed under the GNU AGPL v3",
-        "SPDX-License-Identifier: AGPL-3.0-only",
-        "SPDX-License-Identifier: AGPL-3.0-or-later",
-    ],
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
-        "released under the Apache 2.0 license",
-        "released under the Apache License 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
-        "you may not use this file except in compliance with the License",
-    ],
-    "BSD": [
-        "released under the BSD license",
-        "licensed under the 3-clause BSD License",
-        "released under the BSD 2-Clause license",
-        "released under the BSD 3-Clause license",
-        "SPDX-License-Identifier: BSD-2-Clause",
-        "SPDX-License-Identifier: BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    ],
-    "CC-BY": [
-        "licensed under CC BY 4.0",
-        "licensed under a Creative Commons Attribution 4.0 International License",
-    ],
-    "CC-BY-NC": [
-        "licensed under CC BY-NC 4.0",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-NC-SA": [
-        "licensed under CC BY-NC-SA 4.0",
-        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ],
-    "CC-BY-ND": [
-        "licensed under CC BY-ND 4.0",
-        "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ],
-    "CC-BY-SA": [
-        "licensed under CC BY-SA 4.0",
-        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
+# Names of common licences, as they stand in "released under the ...".
+NAMES = {
+    "AGPL-3.0": ["GNU Affero General Public License", "GNU AGPL", "AGPL"],
+    "Apache-2.0": ["Apache License", "Apache 2.0 license"],
+    "BSD": ["BSD license", "2-clause BSD license", "3-clause BSD license", "BSD 2-clause license", "BSD 3-clause license"],
+    "BSL-1.0": ["Boost Software License"],
+    "EPL-2.0": ["Eclipse Public License"],
+    "GPL": ["GNU General Public License", "GNU GPL", "GPL"],
+    "ISC": ["ISC license"],
+    "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "LGPL"],
+    "MIT": ["MIT license"],
+    "MPL-2.0": ["Mozilla Public License"],
+    "Unlicense": ["Unlicense"],
+}
+VERBS = ["licensed", "released", "distributed"]
+# Creative Commons licences by what their names say.
+COMMONS = {
+    "CC-BY": "Attribution",
+    "CC-BY-NC": "Attribution-NonCommercial",
+    "CC-BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "CC-BY-ND": "Attribution-NoDerivatives",
+    "CC-BY-SA": "Attribution-ShareAlike",
+}
+COMMONS_VERSIONS = ["4.0 International", "3.0 Unported", "3.0"]
+# Tags in source files.
+TAGS = {
+    "AGPL-3.0": ["AGPL-3.0-only", "AGPL-3.0-or-later"],
+    "Apache-2.0": ["Apache-2.0"],
+    "BSD": ["BSD-2-Clause", "BSD-3-Clause"],
+    "BSL-1.0": ["BSL-1.0"],
+    "EPL-2.0": ["EPL-2.0"],
+    "GPL": ["GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later"],
+    "ISC": ["ISC"],
+    "LGPL": ["LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later"],
+    "MIT": ["MIT"],
+    "MPL-2.0": ["MPL-2.0"],
+    "Unlicense": ["Unlicense"],
+}
+# Sentences of customary headers and licence texts.
+HEADERS = {
+    "AGPL-3.0": ["under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
+    "Apache-2.0": ["you may not use this file except in compliance with the License"],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "CC0": [
-        "released under CC0 1.0 Universal",
+        "released under CC0 1.0",
+        "licensed under CC0 1.0",
         "dedicated to the public domain under the Creative Commons CC0 waiver",
     ],
-    "BSL-1.0": [
-        "Distributed under the Boost Software License, Version 1.0",
-        "SPDX-License-Identifier: BSL-1.0",
-    ],
-    "EPL-2.0": [
-        "made available under the terms of the Eclipse Public License 2.0",
-        "licensed under the Eclipse Public License 2.0",
-        "SPDX-License-Identifier: EPL-2.0",
-    ],
-    "GPL": [
-        "licensed under the GNU General Public License, version 3",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation",
-        "released under the GPL license",
-        "licensed under the GNU GPL v2",
-        "licensed under the GNU GPL v3",
-        "SPDX-License-Identifier: GPL-2.0-only",
-        "SPDX-License-Identifier: GPL-2.0-or-later",
-        "SPDX-License-Identifier: GPL-3.0-only",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-    ],
-    "ISC": [
-        "released under the ISC License",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
-        "SPDX-License-Identifier: ISC",
-    ],
-    "LGPL": [
-        "licensed under the GNU Lesser General Public License, version 3",
-        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
-    ],
-    "MIT": [
-        "Released under the MIT License",
-        "licensed under the MIT license",
-        "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    ],
-    "MPL-2.0": [
-        "licensed under the Mozilla Public License, version 2.0",
-        "subject to the terms of the Mozilla Public License, v. 2.0",
-        "SPDX-License-Identifier: MPL-2.0",
-    ],
-    "Unlicense": [
-        "released under the Unlicense",
-        "This is free and unencumbered software released into the public domain",
-        "SPDX-License-Identifier: Unlicense",
-    ],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0"],
+    "GPL": ["under the terms of the GNU General Public License as published by the Free Software Foundation"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "LGPL": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
+
+
+def _notices() -> dict[str, list[str]]:
+    """The known notices of each family."""
+    found = {family: list(HEADERS.get(family, [])) for family in sorted({*NAMES, *COMMONS, *HEADERS})}
+    for family, names in NAMES.items():
+        found[family] += [f"{verb} under the {name}" for name in names for verb in VERBS]
+    for family, name in COMMONS.items():
+        short = family.replace("-", " ", 1)
+        for version in COMMONS_VERSIONS:
+            found[family] += [f"licensed under a Creative Commons {name} {version} License", f"licensed under {short} {version[:3]}"]
+        found[family].append(f"licensed under the {short}")
+    for family, tags in TAGS.items():
+        found[family] += [f"SPDX-License-Identifier: {tag}" for tag in tags]
+    return found
+
+
+NOTICES = _notices()
 # Ordinary sentences about licences, which are no notices.
 OTHERS = [
     "a driving license is needed for this job",
@@ -129,10 +109,16 @@ OTHERS = [
 ]
 # Word pairs that turn a notice into its opposite.
 DENIALS = {(no, verb) for no in (b"not", b"never", b"longer") for verb in (b"released", b"licensed", b"distributed")}
+# A version by itself, as in v3, or within a name, as in gpl-3.0-only and 2-clause.
+VERSION = re.compile(rb"(?P<name>[a-z-]*[-v])?(?P<number>\d(\.\d)?)(?P<rest>-[a-z-]+|\+)?")
+# Words after which a lone digit is a version.
+BEFORE_VERSION = {b"version", b"v", b"gpl", b"lgpl", b"agpl"}
+AFTER_NOTICE = 4  # words after a notice that may name its version, as in "either version 3 of"
 UNKNOWN = "unknown"
 BACKGROUND_ROWS = 300  # documents whose paragraphs teach the class unknown
-COPIES = 60  # varied copies of each notice
+COPIES = 30  # varied copies of each notice
 MIN_SIMILARITY = 0.8
+SHORT_NOTICE = 8  # with fewer word pairs than this, a notice must be complete
 # Signs become blanks, but those that hold names such as by-nc or 2.0 together stay.
 SIGNS = bytes(32 if chr(b) in "!\"#$%&'()*,/:;<=>?@[\\]^_`{|}~" else b for b in range(256))
 Gram = tuple[bytes, ...]
@@ -146,6 +132,18 @@ def grams(words: list[bytes]) -> set[Gram]:
     return {*zip(words, words[1:]), *zip(words, words[1:], words[2:])}
 
 
+def version_in(words: list[bytes]) -> str | None:
+    """The first version named in ``words``, such as 3.0 or 2-clause."""
+    for before, word in zip([b"", *words], words):
+        found = VERSION.fullmatch(word)
+        if found and (found["name"] or found["rest"] or b"." in found["number"] or before in BEFORE_VERSION):
+            number = found["number"].decode()
+            if (found["rest"] or b"").endswith(b"-clause"):
+                return f"{number}-clause"
+            return number if "." in number else f"{number}.0"
+    return None
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     families: list[str]
@@ -154,6 +152,7 @@ class LicenceModel:
     heat: float
     pairs: dict[str, list[frozenset[Gram]]]
     reach: int  # words on each side of a line break that a wrapped notice may take
+    versioned: frozenset[str]  # families that have versions
 
     def predict(self, words: list[bytes]) -> tuple[str, float]:
         known = [self.rows[g] for g in grams(words) if g in self.rows]
@@ -163,9 +162,10 @@ class LicenceModel:
         return self.families[best], float(shares[best] / shares.sum())
 
     def similarity(self, family: str, words: list[bytes]) -> float:
-        """Largest share of the word pairs of one of the family's notices."""
+        """Largest share of the word pairs of one of the family's notices; short
+        ones count only if they are complete."""
         found = set(zip(words, words[1:]))
-        return max(len(pairs & found) / len(pairs) for pairs in self.pairs[family])
+        return max(len(p & found) / len(p) if len(p) >= SHORT_NOTICE or p <= found else 0.0 for p in self.pairs[family])
 
     def match(self, words: list[bytes]) -> tuple[str, float, float] | None:
         """Family, probability and similarity of the notice in ``words``."""
@@ -213,8 +213,16 @@ class LicenceModel:
             at += 1
         return best
 
-    def scan(self, text: str) -> Iterator[tuple[int, int, str, float, float]]:
-        """Start and end, family, probability and similarity of each notice."""
+    def version(self, family: str, words: list[bytes], after: list[list[bytes]]) -> str | None:
+        """The version that a notice names, or the first words of the lines ``after`` it."""
+        if family not in self.versioned:
+            return None
+        own = frozenset().union(*self.pairs[family])
+        start = next(i for i, pair in enumerate(zip(words, words[1:])) if pair in own)
+        return version_in([*words[start:], *[*chain(*after)][:AFTER_NOTICE]])
+
+    def scan(self, text: str) -> Iterator[tuple[int, int, str, float, float, str | None]]:
+        """Start and end, family, probability, similarity and version of each notice."""
         paragraphs = text.split("\n")
         lines = [words_of(paragraph.encode()) for paragraph in paragraphs]
         ends = [*accumulate(len(paragraph) + 1 for paragraph in paragraphs)]
@@ -225,11 +233,14 @@ class LicenceModel:
             start = ends[i] - 1 - len(paragraphs[i])
             words = line[taken:] if i == last else line
             if found := self.match(words):
-                yield start, ends[i] - 1, *found
-                words = words[self.used(found[0], words) :]
+                used = self.used(found[0], words)
+                notice, words = words[:used], words[used:]
+                yield start, ends[i] - 1, *found, self.version(found[0], notice, [words, *lines[i + 1 : i + 2]])
             if run_on := self.wrapped(words, lines, i + 1):
                 last, taken, found = run_on
-                yield start, ends[last] - 1, *found
+                notice = [*words[-self.reach :], *chain(*lines[i + 1 : last]), *lines[last][:taken]]
+                after = [lines[last][taken:], *lines[last + 1 : last + 2]]
+                yield start, ends[last] - 1, *found, self.version(found[0], notice, after)
 
 
 def _varied(notice: list[bytes], fill: list[bytes], random: np.random.Generator) -> list[bytes]:
@@ -276,14 +287,15 @@ def fit(background: list[str]) -> LicenceModel:
         for notice in notices[family]:
             texts += [_varied(notice, fill, random) for _ in range(COPIES)]
             labels += [number] * COPIES
-    unknown = [*plain, *(words_of(o.encode()) for o in OTHERS for _ in range(COPIES // 4))]
+    unknown = [*plain, *(words_of(o.encode()) for o in OTHERS for _ in range(COPIES // 2))]
     texts += unknown
     labels += [len(NOTICES)] * len(unknown)
     rows = {g: i for i, g in enumerate(sorted({g for own in notices.values() for n in own for g in grams(n)}))}
     x, y = _features(rows, texts), np.eye(len(families), dtype=np.float32)[labels]
     unseen = np.arange(len(x)) % 5 == 0
-    share = y[~unseen].mean(axis=0)
-    balance = (y[~unseen] / (share + 1e-9)).sum(axis=1, keepdims=True) / len(families)
+    # Notices weigh the same whatever their family, and ordinary text as much as an average family.
+    ordinary = y[~unseen][:, -1:]
+    balance = np.where(ordinary > 0, (1 - ordinary).sum() / len(NOTICES) / max(ordinary.sum(), 1), 1)
 
     def softmax(logits: np.ndarray) -> np.ndarray:
         raised = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -298,7 +310,8 @@ def fit(background: list[str]) -> LicenceModel:
     surprise = {h: -np.log((softmax(logits / h) * y[unseen]).sum(axis=1) + 1e-9).mean() for h in np.geomspace(0.1, 10, 41)}
     # Twice the longest notice, as line marks and a few other words may stand in between.
     reach = 2 * max(len(n) for own in notices.values() for n in own)
-    return LicenceModel(families, rows, weights, min(surprise, key=surprise.get), pairs, reach)
+    versioned = frozenset(family for family, own in notices.items() if any(map(version_in, own)))
+    return LicenceModel(families, rows, weights, min(surprise, key=surprise.get), pairs, reach, versioned)
 
 
 def train(docs: DataFrame, background_rows: int = BACKGROUND_ROWS) -> LicenceModel:
@@ -312,14 +325,14 @@ def train(docs: DataFrame, background_rows: int = BACKGROUND_ROWS) -> LicenceMod
 def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """One row for each notice in the whole texts of ``docs``: ``doc_id``,
     ``start`` and ``end`` (code points of the lines that hold it), ``licence``,
-    ``probability`` and ``similarity``.
+    ``probability``, ``similarity`` and ``version`` (null if the notice names none).
 
     Null and empty texts and texts without notices return no row; repeated rows
     return theirs again.  Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # as large as the notices, not the corpus
 
-    @F.pandas_udf("array<struct<start: long, end: long, licence: string, probability: double, similarity: double>>")
+    @F.pandas_udf("array<struct<start: long, end: long, licence: string, probability: double, similarity: double, version: string>>")
     def scan(texts: pd.Series) -> pd.Series:
         return pd.Series([list(shared.value.scan(text)) if text else [] for text in texts], dtype=object)
 

@@ -99,3 +99,55 @@ def test_common_wordings_of_notices():
     }
     model = licences.fit(["The play was long.\nNobody was released."] * 5)
     assert {text: next((f for _, _, f, *_ in model.scan(text)), None) for text in found} == found
+
+
+def test_versions_of_licences():
+    """Notices made up for the test."""
+    gpl = "under the terms of the GNU General Public License as published by\nthe Free Software Foundation"
+    found = {
+        "SPDX-License-Identifier: GPL-2.0-or-later": ("GPL", "2.0"),
+        "Version 7 of this tool is licensed under the GNU GPL v3": ("GPL", "3.0"),
+        "It is released under the GPL license": ("GPL", None),
+        f"{gpl}; either\nversion 2 of the License, or": ("GPL", "2.0"),
+        f"{gpl}.\n\nversion 3 of the program": ("GPL", None),
+        "Released under the BSD 2-Clause license.": ("BSD", "2-clause"),
+        "SPDX-License-Identifier: BSD-3-Clause": ("BSD", "3-clause"),
+        "Photos are licensed under CC BY-SA 3.0": ("CC-BY-SA", "3.0"),
+        "Released under the MIT License 2 years ago, now at version 3": ("MIT", None),
+    }
+    model = licences.fit(["The play was long.\nNobody was released."] * 5)
+    assert {text: next(((f, v) for _, _, f, _, _, v in model.scan(text)), None) for text in found} == found
+
+
+def test_precision_and_recall_on_unseen_notices():
+    """Sentences made up for the test; no list of notices holds any of them."""
+    notices = {
+        "Copyright the authors, licensed under the terms of the MIT license.": "MIT",
+        "This package is released under the MIT License (MIT).": "MIT",
+        "The source code is licensed under the Apache License, Version 2.0 (the License);": "Apache-2.0",
+        "Everything here is licensed under the Apache License 2.0.": "Apache-2.0",
+        "The library is licensed under the BSD license, see below": "BSD",
+        "These tools are released under the 3-clause BSD license": "BSD",
+        "You can use it under the terms of the GNU General Public License, version 3": "GPL",
+        "The game is released under the GNU General Public License version 2": "GPL",
+        "The module is licensed under the GNU Lesser General Public License version 3": "LGPL",
+        "The server is licensed under the GNU Affero General Public License version 3": "AGPL-3.0",
+        "This file is subject to the terms of the Mozilla Public License, version 2.0": "MPL-2.0",
+        "Text is licensed under a Creative Commons Attribution-ShareAlike 3.0 License": "CC-BY-SA",
+        "The pictures are licensed under the CC BY 4.0 license": "CC-BY",
+        "All data are released under CC0 1.0": "CC0",
+    }
+    others = [
+        "The hotel is licensed under the law of the state",
+        "The film was released under the title The License",
+        "She applied for a public license in general terms",
+        "The software is distributed under a commercial license of the vendor",
+        "Permission to enter the building is granted at the door",
+        "The album was released under a new name, version 2.0 of the band",
+        "The foundation published free software for the general public",
+    ]
+    model = licences.fit(["The play was long.\nNobody was released."] * 5)
+    found = {text: next((f for _, _, f, *_ in model.scan(text)), None) for text in [*notices, *others]}
+    right = sum(found[text] == family for text, family in notices.items())
+    assert right >= 0.8 * len(notices), {t: found[t] for t in notices if found[t] != notices[t]}
+    assert right >= 0.9 * sum(f is not None for f in found.values()), found
