@@ -14,7 +14,7 @@ from rebill.operators import claims, reports, state
 from rebill.plans import jobs, validation
 from rebill.plans.history_store import HistoryStore
 from rebill.plans.reference_sql import reference_sql
-from rebill.sources.tables import Tables
+from rebill.sources.tables import Tables, read_table
 from rebill.streaming import reports as report_stream
 from rebill.streaming import requests as request_stream
 from rebill.streaming import screening as screening_stream
@@ -270,3 +270,15 @@ def test_screening_counts_each_earlier_invoice_once(spark, scratch):
     process(t.factura, 1)
     got = {tuple(r) for r in screening_stream.current_flags(spark, f"{scratch}/screening").collect()}
     assert got == {(3, 2, 1), (4, 7, 3), (6, 2, 3), (1, 2, 4), (5, 7, 6)}
+
+
+@pytest.mark.parametrize(
+    "job, streamed",
+    [("duplicate_report_stream", "atenciones_lote"), ("validate_request_stream", "solicitudes_validacion"), ("screen_new_invoices", "factura")],
+)
+def test_streamed_table_may_be_a_folder_of_files(spark, data_dir, scratch, job, streamed):
+    folder = f"{scratch}/tables"
+    shutil.copytree(f"{data_dir}/sf0.001", folder, ignore=shutil.ignore_patterns(f"{streamed}.parquet"))
+    read_table(spark, f"{data_dir}/sf0.001", streamed).repartition(3).write.parquet(f"{folder}/{streamed}.parquet")
+    want = getattr(jobs, job)(spark, f"{data_dir}/sf0.001").collect()
+    assert want and bag(getattr(jobs, job)(spark, folder).collect()) == bag(want)
