@@ -8,10 +8,14 @@ import decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rebill.model import ELIGIBLE_STATES, RULES, Settings
+from rebill.operators.detect import MATCH_KEY
 from rebill.plans import validation
+from rebill.session import materialize
 from tests.helpers import make_tables
+from tests.world import claim, ledger, world
 
 D = decimal.Decimal
 S = Settings()
@@ -130,8 +134,6 @@ def test_plan_equals_sequential_reading(spark, case):
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_dir):
-    from pyspark.sql import functions as F
-
     from rebill.operators import claims
     from rebill.plans import jobs
     from tests.helpers import bag
@@ -147,3 +149,27 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     a = validation.detect_invoices(spark, t, ids, S).winners
     b = validation.detect_invoices(spark, shuffled, ids, S).winners
     assert bag(a.collect()) == bag(b.collect())
+
+
+def test_large_requests_write_each_source_without_single_rows(spark, monkeypatch):
+    claims = [claim(1), claim(2), claim(3, patient="20001-000000001-00"), claim(4, state=16, sent=dt.date(2025, 6, 1))]
+    w = world(claims, ledger_rows=[ledger(1), ledger(2), ledger(5, holder="000000001")])
+    t = make_tables(spark, **w)
+    parts = []
+
+    def keep(frame, job):
+        out = materialize(frame, job)
+        if job == "history-index":
+            parts.append(out)
+        return out
+
+    monkeypatch.setattr(validation, "materialize", keep)
+    monkeypatch.setattr(validation, "LARGE_REQUEST", 1)
+    monkeypatch.setattr(validation, "ROWS_PER_TASK", 1)
+    ids = spark.createDataFrame([(i,) for i in range(1, 5)], "factura_id bigint")
+    det = validation.detect_invoices(spark, t, ids, S)
+    got = {(r.factura_id, r["pass"], r.rule): (r.n, list(r.counterparts)) for r in det.hits_with_counterparts.collect()}
+    assert got and got == sequential_hits(w, {1, 2, 3, 4})
+    passes = [{r["pass"] for r in p.select("pass").distinct().collect()} for p in parts]
+    assert len(parts) == 2 and all(passes) and not passes[0] & passes[1]
+    assert all(p.groupBy(*MATCH_KEY).agg(F.sum("rows").alias("n")).where("n < 2").isEmpty() for p in parts)
