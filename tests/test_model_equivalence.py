@@ -173,3 +173,17 @@ def test_large_requests_write_each_source_without_single_rows(spark, monkeypatch
     passes = [{r["pass"] for r in p.select("pass").distinct().collect()} for p in parts]
     assert len(parts) == 2 and all(passes) and not passes[0] & passes[1]
     assert all(p.groupBy(*MATCH_KEY).agg(F.sum("rows").alias("n")).where("n < 2").isEmpty() for p in parts)
+
+
+def test_claim_lines_of_large_tables_are_joined_in_tasks_sized_by_rows(spark, monkeypatch):
+    t = make_tables(spark, **world([claim(i) for i in range(1, 12)]))
+    ids = spark.createDataFrame([(i,) for i in range(1, 12)], "factura_id bigint")
+    monkeypatch.setattr(validation, "LARGE_TABLE", 11)
+    monkeypatch.setattr(validation, "LINES_PER_TASK", 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = validation.candidate_lines(t, ids)
+        assert lines.rdd.getNumPartitions() == 12
+        assert sorted(r.factura_id for r in lines.collect()) == list(range(1, 12))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
