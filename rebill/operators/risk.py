@@ -151,7 +151,8 @@ def held_out_quality(labelled: DataFrame) -> float:
 def risk_scores(features: DataFrame, labels: DataFrame, pending: DataFrame) -> DataFrame:
     """One score for each of the ``pending`` invoices, from a model fitted on all
     of ``labels`` (``factura_id``, ``label``).  Its quality on held-out invoices is
-    logged."""
+    logged.  Features are written once, for learning and scoring."""
+    features = materialize(features, "risk-features")
     labelled = materialize(with_features(labels, features), "risk-training")
     log.info("ranking quality on held-out invoices: %.3f", held_out_quality(labelled))
     return score(fit(labelled), with_features(pending, features))

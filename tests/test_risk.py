@@ -29,6 +29,9 @@ def test_learns_from_decided_and_scores_all_pending_invoices(spark):
     t = make_tables(spark, **rows)
     labels = jobs.duplicate_risk_labels(spark, t)
     assert {r.factura_id: r.label for r in labels.collect()} == {i: float(i != 8) for i in range(1, 9)}
-    scores = risk.risk_scores(risk.invoice_features(t), labels, risk.pending_invoices(t.factura_validaciones)).collect()
+    scored = risk.risk_scores(risk.invoice_features(t), labels, risk.pending_invoices(t.factura_validaciones))
+    # Scoring reads the features that were written for learning.
+    assert scored.inputFiles() and all("risk-features" in f for f in scored.inputFiles())
+    scores = scored.collect()
     assert sorted(r.factura_id for r in scores) == [9, 10, 11]
     assert all(0.0 <= r.score <= 1.0 for r in scores)
