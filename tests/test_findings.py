@@ -2,7 +2,8 @@
 
 import pytest
 
-from rebill.plans import jobs
+from rebill.operators import findings
+from rebill.plans import jobs, validation
 from tests.helpers import D, make_tables
 from tests.world import OLD, auth, claim, vrow, world
 
@@ -36,6 +37,21 @@ def test_missed_repeats(spark, folder):
     assert found == single | spelling
 
 
+def test_many_missed_lines_are_copied_in_tasks_sized_by_rows(spark, folder, monkeypatch):
+    usual = sorted(map(tuple, jobs.missed_repeats(spark, folder).collect()))
+    compare, tasks = findings.repeats_in_plain_spelling, []
+
+    def seen(candidates, history):
+        tasks.append(candidates.rdd.getNumPartitions())
+        return compare(candidates, history)
+
+    monkeypatch.setattr(findings, "repeats_in_plain_spelling", seen)
+    monkeypatch.setattr(validation, "LARGE_REQUEST", 1)
+    monkeypatch.setattr(validation, "ROWS_PER_TASK", 1)
+    assert sorted(map(tuple, jobs.missed_repeats(spark, folder).collect())) == usual
+    assert tasks == [5]  # the lines of invoices 3 to 6, and one more
+
+
 def test_rebilling_cases(spark, folder):
     assert [tuple(r) for r in jobs.rebilling_cases(spark, folder).collect()] == [(1, 2, 1, 1, D("200.00"), D("100.00"))]
 
